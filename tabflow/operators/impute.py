@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.operators.profile import categorical_profile
 
 
 def learn_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -26,13 +25,20 @@ def learn_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None
 def learn_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
     """Most frequent present value per column, ties to the smallest, compared exactly.
 
-    Counted as (column, value) groups, so a column with many distinct values
-    is spread over the cluster instead of one aggregation buffer.
+    Counted as (column, value) groups with map-side partial counts, so a column
+    with many distinct values is spread over the cluster instead of one
+    aggregation buffer; only one value per column reaches the driver.
     """
     if not columns:
         return {}
-    tops = {r["column_name"]: r["top"] for r in categorical_profile(df, columns).collect()}
-    return {c: tops.get(c.lower()) for c in columns}
+    pairs = (df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        for c in columns])).alias("p")).select("p.*").filter(F.col("value").isNotNull()))
+    tops = (pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("column_name").agg(F.min(F.struct((-F.col("n")).alias("neg_n"), "value")).alias("best"))
+            .select("column_name", "best.value").collect())
+    found = {r["column_name"]: r["value"] for r in tops}
+    return {c: found.get(c) for c in columns}
 
 
 def fill(df: DataFrame, fills: Mapping[str, object], as_double: Sequence[str] = ()) -> DataFrame:

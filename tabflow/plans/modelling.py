@@ -149,12 +149,13 @@ def train_linear_svm(spark: SparkSession, table_dir: str) -> DataFrame:
 def train_from_settings(spark: SparkSession, table_dir: str) -> DataFrame:
     """One model per name in the settings table, each scoring every distinct test id."""
     rows = labelled_only(passengers(spark, table_dir))
-    build = build_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    build = TR.training_rows(build_rows(rows))
     test = test_rows(rows).dropDuplicates([ID_COL]).persist(StorageLevel.MEMORY_AND_DISK)
     filler = learn_fills(build)
+    filled = filler.transform(build)
     parts = []
     for name, settings in settings_table(spark, table_dir).items():
-        model = TR.train_model(build, settings, name, filler=filler)
+        model = TR.fit_classifier(filled, settings, filler, name)
         TR.save_model(model, model_path(spark, name))
         scored = TR.predict(TR.load_model(model_path(spark, name)), test)
         parts.append(scored.select(F.lit(name).alias("model_name"), "*"))
@@ -204,13 +205,14 @@ def evaluate_models(spark: SparkSession, labelled: DataFrame, settings: Mapping[
     model's partition of the matrix table, and one accuracy row per model is
     appended to the accuracy log. Returns the rows appended, best first.
     """
-    build = build_rows(labelled).persist(StorageLevel.MEMORY_AND_DISK)
+    build = TR.training_rows(build_rows(labelled))
     test = test_rows(labelled).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         filler = learn_fills(build)
+        filled = filler.transform(build)
         results = []
         for name, s in settings.items():
-            model = TR.train_model(build, s, name, filler=filler)
+            model = TR.fit_classifier(filled, s, filler, name)
             TR.save_model(model, model_path(spark, name))
             matrix = evaluate.confusion_matrix(_score_keep_actual(model, test))
             save_table(matrix.withColumn("model_name", F.lit(name)), stored(spark, *CONFUSION),

@@ -32,6 +32,12 @@ def source_key(source: str) -> str:
     return hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
 
 
+def file_stream(reader, source: str) -> DataFrame:
+    """Stream one named Parquet file: its folder, filtered to that file name."""
+    folder, _, name = source.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
 def _out(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
@@ -87,7 +93,7 @@ def start(spark: SparkSession, source: str, root: str, checkpoint: str,
     reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    stream = reader.parquet(source) if not source.endswith(".parquet") else file_stream(reader, source)
     writer = (stream.writeStream.foreachBatch(lambda df, i: load_batch(df, i, root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tabflow.schema import ID_COL, passenger_schema
 from tabflow.sources.tables import save_table
+from tabflow.streaming.manifests import file_stream
 
 
 def score_frame(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -34,7 +35,8 @@ def start(spark: SparkSession, source: str, model_path: str, output: str, checkp
     reader = spark.readStream.schema(passenger_schema(labelled=False))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    unique = reader.parquet(source).dropDuplicates([ID_COL])
+    stream = reader.parquet(source) if not source.endswith(".parquet") else file_stream(reader, source)
+    unique = stream.dropDuplicates([ID_COL])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         save_table(score_frame(model, batch).withColumn("batch_id", F.lit(batch_id)), output,
