@@ -26,7 +26,7 @@ def build_rows(df: DataFrame, id_col: str = "passenger_id", cut: int = 60, seed:
     return df.filter(hash_bucket(F.col(id_col), 100, seed) <= cut)
 
 
-def test_rows(df: DataFrame, id_col: str = "passenger_id", cut: int = 60, seed: int = 0) -> DataFrame:
+def holdout_rows(df: DataFrame, id_col: str = "passenger_id", cut: int = 60, seed: int = 0) -> DataFrame:
     return df.filter(hash_bucket(F.col(id_col), 100, seed) > cut)
 
 
@@ -38,7 +38,7 @@ def split_counts(df: DataFrame, target: str = "survived", classes=(0, 1),
            .agg(F.count(F.lit(1)).alias("all_rows"), F.count(F.when(labelled, True)).alias("all_lab"),
                 F.count(F.when(F.col("split") == BUILD, True)).alias("build_rows"),
                 F.count(F.when((F.col("split") == BUILD) & labelled, True)).alias("build_lab"),
-                F.count(F.when(F.col("split") == TEST, True)).alias("test_rows"),
+                F.count(F.when(F.col("split") == TEST, True)).alias("holdout_rows"),
                 F.count(F.when((F.col("split") == TEST) & labelled, True)).alias("test_lab")))
     return agg.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("split"), F.col(f"{name}_rows").cast("bigint").alias("rows"),

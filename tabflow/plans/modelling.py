@@ -20,7 +20,7 @@ from tabflow.models import train as TR
 from tabflow.models.stages import FillImputer, FillImputerModel
 from tabflow.operators import evaluate, scoring
 from tabflow.operators.checks import labelled_only
-from tabflow.operators.split import build_rows, test_rows
+from tabflow.operators.split import build_rows, holdout_rows
 from tabflow.plans.common import new_passengers, passengers, read_input, stored
 from tabflow.schema import ID_COL, NUMERIC_PREDICTORS, PREDICTORS, TARGET_COL, TEXT_PREDICTORS
 from tabflow.sources.tables import append_rows, export_csv, materialize, read_table, save_table
@@ -80,7 +80,7 @@ def apply_fills_to_test(spark: SparkSession, table_dir: str) -> DataFrame:
     """Test rows with missing predictors filled by the build-row fills."""
     rows = labelled_only(passengers(spark, table_dir))
     filler = learn_fills(build_rows(rows))
-    return filler.transform(_predictor_rows(test_rows(rows)))
+    return filler.transform(_predictor_rows(holdout_rows(rows)))
 
 
 def apply_fills_to_new(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def train_and_score(spark: SparkSession, table_dir: str, model_name: str,
     model = TR.train_model(build_rows(rows), settings, model_name)
     path = model_path(spark, model_name)
     TR.save_model(model, path)
-    return TR.predict(model, test_rows(rows).dropDuplicates([ID_COL]))
+    return TR.predict(model, holdout_rows(rows).dropDuplicates([ID_COL]))
 
 
 def train_decision_tree(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -150,7 +150,7 @@ def train_from_settings(spark: SparkSession, table_dir: str) -> DataFrame:
     """One model per name in the settings table, each scoring every distinct test id."""
     rows = labelled_only(passengers(spark, table_dir))
     build = TR.training_rows(build_rows(rows))
-    test = test_rows(rows).dropDuplicates([ID_COL]).persist(StorageLevel.MEMORY_AND_DISK)
+    test = holdout_rows(rows).dropDuplicates([ID_COL]).persist(StorageLevel.MEMORY_AND_DISK)
     filler = learn_fills(build)
     filled = filler.transform(build)
     parts = []
@@ -171,7 +171,7 @@ def train_from_settings(spark: SparkSession, table_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, table_dir: str) -> DataFrame:
     """Scores of the forest before saving and after loading it back by name, side by side."""
     rows = labelled_only(passengers(spark, table_dir))
-    test = test_rows(rows).dropDuplicates([ID_COL]).persist(StorageLevel.MEMORY_AND_DISK)
+    test = holdout_rows(rows).dropDuplicates([ID_COL]).persist(StorageLevel.MEMORY_AND_DISK)
     model = TR.train_model(build_rows(rows), FOREST_SETTINGS, "roundtrip_model")
     path = model_path(spark, "roundtrip_model")
     TR.save_model(model, path)
@@ -206,7 +206,7 @@ def evaluate_models(spark: SparkSession, labelled: DataFrame, settings: Mapping[
     appended to the accuracy log. Returns the rows appended, best first.
     """
     build = TR.training_rows(build_rows(labelled))
-    test = test_rows(labelled).persist(StorageLevel.MEMORY_AND_DISK)
+    test = holdout_rows(labelled).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         filler = learn_fills(build)
         filled = filler.transform(build)
@@ -242,7 +242,7 @@ def refit(spark: SparkSession, labelled: DataFrame, choice: str, settings: Mappi
     name = f"{choice}_full"
     model = TR.train_model(labelled, settings, name)
     TR.save_model(model, model_path(spark, name))
-    matrix = evaluate.confusion_matrix(_score_keep_actual(model, test_rows(labelled)))
+    matrix = evaluate.confusion_matrix(_score_keep_actual(model, holdout_rows(labelled)))
     row = evaluate.accuracy_rows(spark, [(name, settings["algo_name"], evaluate.accuracy(matrix), True)])
     append_rows(row, stored(spark, *ACCURACY_LOG))
     return model, row
