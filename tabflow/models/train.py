@@ -137,7 +137,8 @@ def _fit_algorithm(algo, filled, settings, numeric, text, target, seed):
         nb = BinnedNaiveBayes(numericCols=numeric, textCols=text, labelCol=target).fit(filled)
         return [], [nb]
     prep = fit_preparation(algo, filled, numeric, text)
-    prepared = prep.transform(filled)
+    # The learners read only the label and the assembled vector.
+    prepared = prep.transform(filled).select(target, "features")
     if algo in ("decision_tree", "random_forest"):
         indexer = prep.stages[0]
         levels = max([len(labels) + 1 for labels in indexer.labelsArray] or [2])
