@@ -154,6 +154,17 @@ def crosstab_pclass_sex(spark: SparkSession, table_dir: str) -> DataFrame:
     return crosstab.crosstab(df, crosstab.composite_key(F.col("pclass"), F.col("sex")), "cls_sex")
 
 
+def cabin_deck() -> "F.Column":
+    """Deck letter of a cabin entry: its first letter; NULL when the cabin is missing or has none."""
+    letter = F.regexp_extract(F.col("cabin"), "([A-Za-z])", 1)
+    return F.when(letter != F.lit(""), letter)
+
+
+def crosstab_deck(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Survivors and non-survivors per cabin deck letter, missing cabins as a group of their own."""
+    return crosstab.crosstab(passengers(spark, table_dir), cabin_deck(), "deck")
+
+
 def feature_keys(mean_age, mode_port) -> dict:
     """The exploration features, as the key expressions the crosstabs use."""
     return {

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -20,6 +21,10 @@ def duck_result(table_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return (0, "")
+    if isinstance(v, datetime.datetime):
+        return (2, v.strftime("%Y-%m-%d") if v.time() == datetime.time(0) else v.strftime("%Y-%m-%d %H:%M:%S.%f"))
+    if isinstance(v, datetime.date):
+        return (2, v.isoformat())
     if isinstance(v, float):
         if math.isnan(v):
             return (0, "")
