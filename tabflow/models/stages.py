@@ -304,6 +304,10 @@ class CategoryBinner(Estimator, _ColumnsParams, DefaultParamsReadable, DefaultPa
 
     def _fit(self, dataset: DataFrame) -> "CategoryBinnerModel":
         numeric, text = self.getNumericCols(), self.getTextCols()
+        profile = {r["column_name"]: r["unique"] for r in categorical_profile(dataset, text).collect()} if text else {}
+        too_many = [c for c in text if profile[c.lower()] > 10000]
+        if too_many:
+            raise ValueError(f"columns {too_many} have more than 10000 distinct values; bin them first")
         edges = _quantile_edges(dataset, numeric, self.getOrDefault(self.numBins))
         values = (dataset.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in text])).alias("p"))

@@ -63,8 +63,14 @@ def _algorithm(settings: Mapping[str, str]) -> str:
 
 
 def _stable_order(df: DataFrame, id_col: str, partitions: int) -> DataFrame:
-    """Fixed partitioning and row order, so seeded fits repeat exactly on the same input."""
-    return df.repartition(partitions, id_col).sortWithinPartitions(*df.columns)
+    """Fixed partitioning and row order, so seeded fits repeat exactly on the same input.
+
+    Round-robin spreads rows evenly whatever the ids (an id on many rows does
+    not make one task large); Spark sorts each input partition before dealing
+    rows out, so the assignment repeats, and sorting within partitions fixes
+    the order the learners see.
+    """
+    return df.repartition(partitions).sortWithinPartitions(*df.columns)
 
 
 def training_rows(train: DataFrame, numeric: Sequence[str] = NUMERIC_PREDICTORS,
@@ -114,11 +120,25 @@ def train_model(train: DataFrame, settings: Mapping[str, str], model_name: str =
         rows.unpersist()
 
 
+MAX_CATEGORIES = 10000
+
+
+def check_cardinality(df: DataFrame, columns: Sequence[str], limit: int = MAX_CATEGORIES) -> None:
+    """Refuse text predictors with more distinct values than an encoder should hold."""
+    if not columns:
+        return
+    counts = df.agg(*[F.approx_count_distinct(F.col(c), 0.05).alias(c) for c in columns]).first()
+    too_many = [c for c in columns if counts[c] > limit]
+    if too_many:
+        raise ValueError(f"columns {too_many} have more than {limit} distinct values; bin them first")
+
+
 def fit_preparation(algo: str, filled: DataFrame, numeric: Sequence[str],
                     text: Sequence[str]) -> PipelineModel:
     """The fitted preparation an algorithm needs, producing a ``features`` vector."""
     numeric, text = list(numeric), list(text)
     if algo in ("decision_tree", "random_forest"):
+        check_cardinality(filled, text)
         indexed = [f"{c}__idx" for c in text]
         indexer = StringIndexer(inputCols=text, outputCols=indexed, handleInvalid="keep",
                                 stringOrderType="alphabetAsc").fit(filled)

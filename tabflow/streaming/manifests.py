@@ -61,9 +61,11 @@ def load_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     deliveries = lines.select("file_name", "received_at").distinct()
     _write_batch(deliveries, _out(root, "deliveries"), batch_id)
 
+    # Earlier arrivals of the files in this batch only; the registry has one row per delivery.
     earlier = (_read_or_empty(spark, _out(root, "deliveries"),
                               "file_name string, received_at timestamp_ntz, batch_id int")
                .filter(F.col("batch_id") < batch_id)
+               .join(deliveries.select("file_name").distinct(), "file_name", "left_semi")
                .groupBy("file_name").agg(F.min("received_at").alias("known_first")))
     firsts = (deliveries.groupBy("file_name").agg(F.min("received_at").alias("batch_first"))
               .join(earlier, "file_name", "left")
