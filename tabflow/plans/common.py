@@ -45,12 +45,11 @@ def age_band(mean_age: float | None) -> Column:
     return bin_numeric(filled_age(mean_age))
 
 
-def cleaned_view(df: DataFrame, mean_age: float | None = None, mode_port: str | None = None,
-                 fills: tuple | None = None) -> DataFrame:
-    """The exploration view: port filled, age replaced by its band, name, ticket and cabin dropped."""
-    if fills is None and (mean_age is None and mode_port is None):
-        mean_age, mode_port = exploration_fills(df)
-    elif fills is not None:
-        mean_age, mode_port = fills
+def cleaned_view(df: DataFrame, fills: tuple[float | None, str | None] | None = None) -> DataFrame:
+    """The exploration view: port filled, age replaced by its band, name, ticket and cabin dropped.
+
+    ``fills`` is (mean age, most frequent port); learned from ``df`` when not given.
+    """
+    mean_age, mode_port = fills if fills is not None else exploration_fills(df)
     return df.select("passenger_id", "survived", "pclass", "sex", age_band(mean_age).alias("age_bin"),
                      "sibsp", "parch", "fare", filled_port(mode_port).alias("embarked"))

@@ -7,8 +7,11 @@ first and return the stored copy.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from tabflow.operators import checks, crosstab, profile, split
 from tabflow.operators.impute import audit_fill
@@ -257,21 +260,27 @@ def explore(df: DataFrame, spark: SparkSession, prefix: str = "explore") -> Data
 
     Stores the raw and cleaned profiles and null reports and every crosstab
     (one long table) under ``prefix`` in the workspace; returns the cleaned
-    view. The raw table is read once per stored result; the fills come from
-    one aggregation and one grouped count.
+    view. The fills come from one aggregation and one grouped count; the seven
+    stored results are independent and are written concurrently.
     """
-    def keep(result: DataFrame, name: str) -> None:
-        materialize(result, stored(spark, prefix, name))
-
-    keep(profile.numeric_profile(df), "raw_numeric")
-    keep(profile.categorical_profile(df), "raw_categorical")
-    keep(profile.null_report(df), "raw_nulls")
     mean_age, mode_port = exploration_fills(df)
-    keep(crosstab.crosstab_long(df, feature_keys(mean_age, mode_port)), "crosstabs")
     cleaned = cleaned_view(df, fills=(mean_age, mode_port))
-    keep(profile.numeric_profile(cleaned), "cleaned_numeric")
-    keep(profile.categorical_profile(cleaned), "cleaned_categorical")
-    keep(profile.null_report(cleaned), "cleaned_nulls")
+    results = {
+        "raw_numeric": lambda: profile.numeric_profile(df),
+        "raw_categorical": lambda: profile.categorical_profile(df),
+        "raw_nulls": lambda: profile.null_report(df),
+        "crosstabs": lambda: crosstab.crosstab_long(df, feature_keys(mean_age, mode_port)),
+        "cleaned_numeric": lambda: profile.numeric_profile(cleaned),
+        "cleaned_categorical": lambda: profile.categorical_profile(cleaned),
+        "cleaned_nulls": lambda: profile.null_report(cleaned),
+    }
+
+    def keep(name: str) -> None:
+        materialize(results[name](), stored(spark, prefix, name))
+
+    with ThreadPoolExecutor(max_workers=len(results)) as pool:
+        for future in [pool.submit(inheritable_thread_target(spark)(keep), name) for name in results]:
+            future.result()
     return cleaned
 
 

@@ -9,12 +9,14 @@ final model, which is refit with its fills on every labelled row.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from tabflow.models import train as TR
 from tabflow.models.stages import FillImputer, FillImputerModel
@@ -153,12 +155,14 @@ def train_from_settings(spark: SparkSession, table_dir: str) -> DataFrame:
     test = holdout_rows(rows).dropDuplicates([ID_COL]).persist(StorageLevel.MEMORY_AND_DISK)
     filler = learn_fills(build)
     filled = filler.transform(build)
-    parts = []
-    for name, settings in settings_table(spark, table_dir).items():
+
+    def one(name: str, settings: Mapping[str, str]) -> DataFrame:
         model = TR.fit_classifier(filled, settings, filler, name)
         TR.save_model(model, model_path(spark, name))
         scored = TR.predict(TR.load_model(model_path(spark, name)), test)
-        parts.append(scored.select(F.lit(name).alias("model_name"), "*"))
+        return scored.select(F.lit(name).alias("model_name"), "*")
+
+    parts = run_concurrently(spark, one, settings_table(spark, table_dir))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -197,10 +201,29 @@ def _score_keep_actual(model: PipelineModel, rows: DataFrame) -> DataFrame:
                          F.col("prediction").cast("int").alias("predicted_value"))
 
 
-def evaluate_models(spark: SparkSession, labelled: DataFrame, settings: Mapping[str, Mapping[str, str]]) -> DataFrame:
+def run_concurrently(spark: SparkSession, work, settings: Mapping[str, Mapping[str, str]],
+                     parallelism: int | None = None) -> list:
+    """``work(name, settings)`` for every model, from a small pool of driver threads.
+
+    The fits are independent Spark jobs over the same cached rows; submitting
+    them together lets the scheduler fill idle cores between one model's short
+    jobs. Results come back in the settings' order.
+    """
+    items = list(settings.items())
+    workers = max(1, min(parallelism or len(items), len(items)))
+    if workers == 1:
+        return [work(name, s) for name, s in items]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), name, s) for name, s in items]
+        return [f.result() for f in futures]
+
+
+def evaluate_models(spark: SparkSession, labelled: DataFrame, settings: Mapping[str, Mapping[str, str]],
+                    parallelism: int | None = None) -> DataFrame:
     """Train every configured model on build rows and measure it on test rows.
 
-    Splits are made once; fills are learned once on build rows and shared.
+    Splits are made once; fills are learned once on build rows and shared;
+    the models are fitted concurrently (``parallelism`` at a time).
     Each model is saved under its name, its confusion matrix replaces that
     model's partition of the matrix table, and one accuracy row per model is
     appended to the accuracy log. Returns the rows appended, best first.
@@ -210,15 +233,18 @@ def evaluate_models(spark: SparkSession, labelled: DataFrame, settings: Mapping[
     try:
         filler = learn_fills(build)
         filled = filler.transform(build)
-        results = []
-        for name, s in settings.items():
+
+        def one(name: str, s: Mapping[str, str]) -> tuple:
             model = TR.fit_classifier(filled, s, filler, name)
             TR.save_model(model, model_path(spark, name))
             matrix = evaluate.confusion_matrix(_score_keep_actual(model, test))
-            save_table(matrix.withColumn("model_name", F.lit(name)), stored(spark, *CONFUSION),
-                       partition_by=["model_name"], dynamic_partitions=True)
-            stored_matrix = read_table(spark, stored(spark, *CONFUSION)).filter(F.col("model_name") == name)
-            results.append((name, s["algo_name"], evaluate.accuracy(stored_matrix), False))
+            # Each model replaces only its own partition folder, so concurrent fits never share a write.
+            part = stored(spark, *CONFUSION, f"model_name={name}")
+            save_table(matrix, part)
+            stored_matrix = read_table(spark, part)
+            return name, s["algo_name"], evaluate.accuracy(stored_matrix), False
+
+        results = run_concurrently(spark, one, settings, parallelism)
     finally:
         build.unpersist()
         test.unpersist()

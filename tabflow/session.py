@@ -1,8 +1,8 @@
 """Session settings and shared storage locations.
 
-Jobs never pick a machine-local folder themselves: stored tables go under the
-workspace (``tabflow.workspace`` or, when unset, the SQL warehouse), and lineage
-is cut in the folder the cluster names in ``spark.checkpoint.dir``.
+Jobs never pick a machine-local folder themselves: stored tables, models and
+stream progress go under the workspace (``tabflow.workspace`` or, when unset,
+the SQL warehouse), which on a cluster is shared storage.
 """
 
 from __future__ import annotations
@@ -55,15 +55,3 @@ def workspace(spark: SparkSession) -> str:
 def workspace_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([workspace(spark), *parts])
 
-
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, applied to the context if needed."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
