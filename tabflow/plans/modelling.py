@@ -293,9 +293,10 @@ def score_and_export(spark: SparkSession, model: PipelineModel, new: DataFrame)
     Returns the stored predictions.
     """
     cases = new.dropDuplicates([ID_COL])
-    long = scoring.batch_scores(TR.class_probabilities(model, cases))
+    # Each case is scored once, so the long scores and predictions need no further de-duplication.
+    long = scoring.batch_scores(TR.class_probabilities(model, cases), unique=True)
     scores = materialize(long, stored(spark, *BATCH_SCORES))
-    predictions = materialize(scoring.threshold(scores), stored(spark, "tables", "predictions"))
+    predictions = materialize(scoring.threshold(scores, unique=True), stored(spark, "tables", "predictions"))
     materialize(scoring.uncovered(new, predictions), stored(spark, *COVERAGE))
     export_csv(predictions, stored(spark, *EXPORT), header_names=["PassengerId", "Survived"])
     return predictions
