@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabflow.functions.rounding import round_half_up
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 NUMERIC_PROFILE_SCHEMA = T.StructType([
@@ -229,8 +231,10 @@ def categorical_profile(df: DataFrame, columns: Sequence[str] | None = None) ->
 def null_report(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per column with at least one NULL: null_ct and whole percentage.
 
-    ``pct_null`` is ``100 * null_ct / rows`` rounded half up in exact integer
-    arithmetic, so a listed column can show 0. One aggregation for any width.
+    ``pct_null`` is ``100 * null_ct / rows`` rounded half up, computed as
+    ``floor((200 * null_ct + rows) / (2 * rows))`` so that no intermediate
+    percentage is rounded twice; a listed column can show 0. One aggregation
+    for any width.
     """
     cols = list(columns) if columns is not None else df.columns
     total = F.count(F.lit(1))
@@ -249,7 +253,6 @@ def null_report(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
 def round_profile(profile: DataFrame, places: int = 3) -> DataFrame:
     """Every statistic but count rounded half up to ``places`` decimals, as displayed."""
-    from tabflow.functions.rounding import round_half_up
     stats = [c for c in profile.columns if c not in ("column_name", "count")]
     return profile.select("column_name", "count",
                           *[round_half_up(F.col(c), places).alias(c) for c in stats])
