@@ -79,11 +79,14 @@ def load_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         classified = M.classify_lines(fresh, kind).persist()
         _write_batch(M.loaded_rows(classified), _out(root, f"{kind}_passengers"), batch_id)
         classified_all.append(classified)
-    for classified in classified_all:
-        _write_batch(M.rejected_rows(classified, with_kind=True), _out(root, "quarantine"), batch_id)
-        _write_batch(M.dropped_rows(classified, with_kind=True), _out(root, "dropped_lines"), batch_id)
-    status = classified_all[0].select("file_name", "line_no", "kind", "status").unionByName(
-        classified_all[1].select("file_name", "line_no", "kind", "status"))
+    # One write per table and batch: a second write into the same batch partition would replace the first.
+    labelled, unlabelled = classified_all
+    _write_batch(M.rejected_rows(labelled, with_kind=True).unionByName(
+        M.rejected_rows(unlabelled, with_kind=True)), _out(root, "quarantine"), batch_id)
+    _write_batch(M.dropped_rows(labelled, with_kind=True).unionByName(
+        M.dropped_rows(unlabelled, with_kind=True)), _out(root, "dropped_lines"), batch_id)
+    status = labelled.select("file_name", "line_no", "kind", "status").unionByName(
+        unlabelled.select("file_name", "line_no", "kind", "status"))
     _write_batch(status, _out(root, "line_status"), batch_id)
     for classified in classified_all:
         classified.unpersist()

@@ -49,6 +49,12 @@ def test_manifest_stream_restart_equals_one_run(spark, odd_dir, scratch):
     batch = M.loaded_rows(M.classify_lines(lines, "labelled"))
     streamed = spark.read.parquet(os.path.join(root, "labelled_passengers")).drop("batch_id")
     assert streamed.count() == batch.count() and streamed.exceptAll(batch).count() == 0
+    batch_bad = M.rejected_rows(M.classify_all(lines), with_kind=True)
+    streamed_bad = spark.read.parquet(os.path.join(root, "quarantine")).drop("batch_id")
+    assert streamed_bad.count() == batch_bad.count() and streamed_bad.exceptAll(batch_bad).count() == 0
+    batch_dropped = M.dropped_rows(M.classify_all(lines), with_kind=True)
+    streamed_dropped = spark.read.parquet(os.path.join(root, "dropped_lines")).drop("batch_id")
+    assert streamed_dropped.count() == batch_dropped.count()
     expected_deliveries = {r["file_name"]: r["n"] for r in lines.groupBy("file_name").agg(
         F.count_distinct("received_at").alias("n")).collect()}
     assert {r["file_name"]: r["deliveries"] for r in a} == expected_deliveries
