@@ -259,15 +259,17 @@ def train_evaluate_classifiers(spark: SparkSession, table_dir: str) -> DataFrame
     return evaluate_models(spark, labelled, settings_table(spark, table_dir))
 
 
-def refit(spark: SparkSession, labelled: DataFrame, choice: str, settings: Mapping[str, str]) -> tuple[PipelineModel, DataFrame]:
+def refit(spark: SparkSession, labelled: DataFrame, choice: str, settings: Mapping[str, str],
+          save_as: str | None = None) -> tuple[PipelineModel, DataFrame]:
     """Refit ``choice`` and its fills on every labelled row; log its in-sample accuracy.
 
-    The accuracy is measured on the test split, which the refit has seen, so
-    the row is marked ``in_sample`` and is never a candidate.
+    The model is saved as ``save_as`` (default ``<choice>_full``). The
+    accuracy is measured on the test split, which the refit has seen, so the
+    row is marked ``in_sample`` and is never a candidate.
     """
     name = f"{choice}_full"
     model = TR.train_model(labelled, settings, name)
-    TR.save_model(model, model_path(spark, name))
+    TR.save_model(model, model_path(spark, save_as or name))
     matrix = evaluate.confusion_matrix(_score_keep_actual(model, holdout_rows(labelled)))
     row = evaluate.accuracy_rows(spark, [(name, settings["algo_name"], evaluate.accuracy(matrix), True)])
     append_rows(row, stored(spark, *ACCURACY_LOG))
@@ -313,8 +315,7 @@ def _refit_score_export(spark, labelled, new, settings, choice=None) -> DataFram
     if choice is None:
         board = evaluate_models(spark, labelled, settings)
         choice = evaluate.best_model(board)
-    model, _ = refit(spark, labelled, choice, settings[choice])
-    TR.save_model(model, model_path(spark, "final_model"))
+    refit(spark, labelled, choice, settings[choice], save_as="final_model")
     return score_and_export(spark, TR.load_model(model_path(spark, "final_model")), new)
 
 
