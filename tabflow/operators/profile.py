@@ -110,10 +110,15 @@ def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None,
         large = [c for c in present if c not in small]
         quartiles = {c: [None, None, None] for c in cols}
         if small:
-            row = df.agg(*[F.percentile(F.col(c).cast("double"), list(QUARTILES)).alias(f"e{j}")
-                           for j, c in enumerate(small)]).first()
-            for j, c in enumerate(small):
-                quartiles[c] = list(row[f"e{j}"]) if row[f"e{j}"] is not None else [None] * 3
+            # One group per column, so each column's value counts are merged in a task of their own.
+            pairs = df.select(F.explode(F.array(*[
+                F.struct(F.lit(j).alias("col"), F.col(c).cast("double").alias("value"))
+                for j, c in enumerate(small)])).alias("p")).select("p.*")
+            found = (pairs.groupBy("col").agg(F.percentile("value", list(QUARTILES)).alias("q"))
+                     .collect())
+            for r in found:
+                if r["q"] is not None:
+                    quartiles[small[r["col"]]] = list(r["q"])
         if large:
             quartiles.update(_ranged_quartiles(df, large, {c: counts[c] for c in large}, buckets, accuracy))
     else:
