@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -79,7 +80,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
            max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``max_bytes`` of text, or a single longer text."""
     for batch in batches:
-        lengths = np.asarray(pa.compute.binary_length(batch.column(column)).fill_null(0), np.int64)
+        lengths = np.asarray(pc.binary_length(batch.column(column)).fill_null(0), np.int64)
         block = np.cumsum(lengths) // max_bytes
         cuts = np.flatnonzero(np.diff(block)) + 1
         for lo, hi in zip([0, *cuts], [*cuts, batch.num_rows]):
