@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.llm.words import Words, mix, powers, slices
@@ -118,11 +118,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     class, the model gives every text the same score: near 0 without toxic rows,
     near 1 with toxic rows only.
     """
-    by_class = Window.partitionBy("toxic").orderBy("order", "id")
-    labelled = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).filter(
-        "toxic IN (0, 1) AND id IS NOT NULL")
-    chosen = (labelled.withColumn("order", F.xxhash64("id")).withColumn("place", F.row_number().over(by_class))
-              .filter(F.col("place") <= max_rows // 2).select("id", "toxic"))
+    labelled = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).filter("id IS NOT NULL")
+    clean, toxic = (labelled.filter(F.col("toxic") == value).orderBy(F.xxhash64("id"), "id").limit(max_rows // 2)
+                    for value in (0, 1))
+    chosen = clean.union(toxic)
     sample = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id")
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
