@@ -25,6 +25,8 @@ PIECE_BYTES = range(3, 7)
 #: Averages are taken this many times, as a few telling words in a hundred must be able to decide.
 #: Every text counts as holding so many pieces more that say nothing, or chance would decide on a few words.
 NEUTRAL = 100
+#: Small samples are read more often, until training took so many steps.
+LEAST_STEPS = 150
 SPREAD = np.float32(100)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -85,9 +87,11 @@ def train(texts: pa.Array, toxic: np.ndarray, dimensions: int = 8, epochs: int =
     bias = np.zeros(2, np.float32)
     seen = [np.full(x.shape, 1e-4, np.float32) for x in (vectors, softmax, bias)]
     column = np.zeros(1 << BUCKET_BITS, np.int64)
-    for _ in range(epochs):
-        order = random.permutation(len(bags))
-        for rows in np.split(order, range(batch, len(order), batch)):
+    batches = -(-len(bags) // batch)
+    epochs = max(epochs, -(-LEAST_STEPS // batches))
+    for epoch in range(epochs):
+        for part, rows in enumerate(np.array_split(random.permutation(len(bags)), batches)):
+            now = rate * (1 - (epoch + part / batches) / epochs)
             buckets = np.concatenate([bags[r][0] for r in rows])
             used = np.zeros(1 << BUCKET_BITS, bool)
             used[buckets] = True
@@ -105,7 +109,7 @@ def train(texts: pa.Array, toxic: np.ndarray, dimensions: int = 8, epochs: int =
             steps = (share.T @ (error @ softmax.T), average.T @ error, error.sum(0))
             for values, past, step, where in zip((vectors, softmax, bias), seen, steps, (found, slice(None), slice(None))):
                 past[where] += step * step
-                values[where] -= rate * step / np.sqrt(past[where])
+                values[where] -= now * step / np.sqrt(past[where])
     return ToxicityModel(SPREAD * (vectors @ (softmax[:, 1] - softmax[:, 0])), float(bias[1] - bias[0]))
 
 
