@@ -143,13 +143,14 @@ def likely(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(check, "a binary, b binary")
 
 
-def across_groups(members: DataFrame, similarity: float) -> DataFrame:
+def across_groups(members: DataFrame, similarity: float, closest: bool) -> DataFrame:
     """Pairs of a bucket that aren't connected yet and that their registers don't rule out.
 
     ``members`` has ``bucket``, ``root``, ``set_key``, ``n_shingles`` and ``registers``.
     In each bucket, rows outside its largest connected group meet all rows of other
     groups, block by block, so the connected bulk of a bucket is never compared with
-    itself and no task holds more than two blocks of a bucket at once.
+    itself and no task holds more than two blocks of a bucket at once. With
+    ``closest``, a row only brings its most promising partner from each block.
     """
     groups = members.groupBy("bucket", "root").count().groupBy("bucket").agg(
         F.max(F.struct("count", "root"))["root"].alias("bulk"), F.sum("count").alias("rows"),
@@ -180,8 +181,15 @@ def across_groups(members: DataFrame, similarity: float) -> DataFrame:
                     b.append(y)
                 if sum(map(len, a)) > 100_000 or hi == len(frame):
                     x, y = np.concatenate([*a, []]).astype(int), np.concatenate([*b, []]).astype(int)
-                    good = may_reach(registers[x], registers[y], sizes[x], sizes[y], similarity) if len(x) else []
-                    yield pd.DataFrame({"a": keys[x[good]], "b": keys[y[good]]}) if len(x) else pd.DataFrame({"a": [], "b": []})
+                    if len(x):
+                        good = may_reach(registers[x], registers[y], sizes[x], sizes[y], similarity)
+                        x, y = x[good], y[good]
+                    if closest and len(x):
+                        order = np.lexsort(((registers[x] != registers[y]).sum(1), x))
+                        x, y = x[order], y[order]
+                        first = np.append(True, x[1:] != x[:-1])
+                        x, y = x[first], y[first]
+                    yield pd.DataFrame({"a": keys[x], "b": keys[y]})
                     a, b = [], []
 
     return (left.unionByName(right).repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
@@ -227,15 +235,18 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     # First every document meets the leaders of its buckets: that connects the bulk of large groups.
     led = stage(likely(members.filter("set_key <> leader").select(F.col("leader").alias("a"), F.col("set_key").alias("b"))
                        .distinct(), nodes, percent / 100), "pairs")
-    links = stage(confirm(led, candidates, words, percent), "links")
+    links, tested = stage(confirm(led, candidates, words, percent), "links"), led
+    # Then whatever shares a bucket and isn't connected yet: the most promising pairs first, as
+    # they connect nearly all the rest of a group, then every pair that is left.
+    for closest in (True, False):
+        groups = components(links)
+        grouped = (members.join(groups, members.set_key == groups.node, "left")
+                   .select("bucket", "set_key", F.coalesce("root", "set_key").alias("root")).join(nodes.drop("id"), "set_key"))
+        pairs = stage(across_groups(grouped, percent / 100, closest).distinct().join(
+            tested.union(tested.select("b", "a")), ["a", "b"], "left_anti"), "pairs")
+        links = links.union(stage(confirm(pairs, candidates, words, percent), "links"))
+        tested = tested.union(pairs)
     groups = components(links)
-    # Then whatever shares a bucket and isn't connected yet.
-    grouped = (members.join(groups, members.set_key == groups.node, "left")
-               .select("bucket", "set_key", F.coalesce("root", "set_key").alias("root")).join(nodes.drop("id"), "set_key"))
-    others = across_groups(grouped, percent / 100).distinct().join(
-        led.union(led.select("b", "a")), ["a", "b"], "left_anti")
-    more = stage(confirm(others, candidates, words, percent), "links")
-    groups = components(links.union(more))
 
     rooted = nodes.join(groups, nodes.set_key == groups.node, "left").select(
         "set_key", "id", F.coalesce("root", "set_key").alias("root"))
