@@ -21,6 +21,8 @@ naive_bayes         numbers cut at quantile edges, text values as they are
 from __future__ import annotations
 
 import json
+import time
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
@@ -29,7 +31,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, Logist
                                        RandomForestClassifier)
 from pyspark.ml.feature import StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.models.stages import (BinnedNaiveBayes, CategoryBinner, FillImputer, FillImputerModel,
@@ -199,12 +201,21 @@ def model_info(model: PipelineModel) -> ModelInfo:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    """Save under ``path``, replacing any model stored there."""
-    model.write().overwrite().save(path)
+    """Save under the name ``path``; from then on loading it gives this model.
+
+    Every model gets a folder of its own, and the name switches to it only when all of
+    it is stored, so jobs that save or load one name at the same time don't disturb one another.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    model.save(f"{path}/models/{version}")
+    spark = SparkSession.active()
+    spark.range(1).select(F.lit(version).alias("version")).write.parquet(f"{path}/versions/{version}")
 
 
 def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """The model saved last under the name ``path``."""
+    versions = SparkSession.active().read.schema("version string").parquet(f"{path}/versions/*")
+    return PipelineModel.load(f"{path}/models/{versions.agg(F.max('version')).first()[0]}")
 
 
 def predict(model: PipelineModel, rows: DataFrame, id_col: str = ID_COL) -> DataFrame:

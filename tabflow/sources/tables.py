@@ -7,6 +7,8 @@ re-running the query that produced it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,9 +36,12 @@ def materialize(df: DataFrame, path: str, **kwargs) -> DataFrame:
 
 
 def append_rows(df: DataFrame, path: str) -> DataFrame:
-    """Add the rows of ``df`` to the table at ``path``, keeping earlier rows."""
-    save_table(df, path, mode="append")
-    return read_table(df.sparkSession, path)
+    """Add the rows of ``df`` to the table at ``path``, keeping earlier rows.
+
+    Every call writes a folder of its own, so jobs that append at once lose nothing.
+    """
+    save_table(df, f"{path}/append={uuid.uuid4().hex}", mode="errorifexists")
+    return read_table(df.sparkSession, path).drop("append")
 
 
 def export_csv(df: DataFrame, path: str, header_names: list[str] | None = None,

@@ -10,11 +10,13 @@ never refit.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.models.train import load_model
 from tabflow.schema import ID_COL, passenger_schema
 from tabflow.sources.tables import save_table
 from tabflow.streaming.manifests import file_stream
@@ -31,7 +33,7 @@ def score_frame(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def start(spark: SparkSession, source: str, model_path: str, output: str, checkpoint: str,
           max_files_per_trigger: int | None = None, available_now: bool = True):
-    model = PipelineModel.load(model_path)
+    model = load_model(model_path)
     reader = spark.readStream.schema(passenger_schema(labelled=False))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -62,8 +64,10 @@ def stream_score_new_passengers(spark: SparkSession, table_dir: str) -> DataFram
 
     path = model_path(spark, "final_model")
     try:
-        PipelineModel.load(path)
-    except Exception:
+        load_model(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         refit_score_export(spark, table_dir)
     source = f"{table_dir.rstrip('/')}/new_passengers.parquet"
     key = source_key(source)
