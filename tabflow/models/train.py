@@ -21,8 +21,6 @@ naive_bayes         numbers cut at quantile edges, text values as they are
 from __future__ import annotations
 
 import json
-import time
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
@@ -37,6 +35,7 @@ from pyspark.sql import functions as F
 from tabflow.models.stages import (BinnedNaiveBayes, CategoryBinner, FillImputer, FillImputerModel,
                                    IndicatorEncoder, ModelInfo)
 from tabflow.schema import ID_COL, NUMERIC_PREDICTORS, TARGET_COL, TEXT_PREDICTORS
+from tabflow.sources.tables import current_version, new_version, publish_version
 
 ALGORITHMS = ("decision_tree", "random_forest", "logistic_regression", "naive_bayes", "linear_svm")
 DEFAULT_SEED = 42
@@ -206,16 +205,14 @@ def save_model(model: PipelineModel, path: str) -> None:
     Every model gets a folder of its own, and the name switches to it only when all of
     it is stored, so jobs that save or load one name at the same time don't disturb one another.
     """
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    version = new_version()
     model.save(f"{path}/models/{version}")
-    spark = SparkSession.active()
-    spark.range(1).select(F.lit(version).alias("version")).write.parquet(f"{path}/versions/{version}")
+    publish_version(SparkSession.active(), path, version)
 
 
 def load_model(path: str) -> PipelineModel:
     """The model saved last under the name ``path``."""
-    versions = SparkSession.active().read.schema("version string").parquet(f"{path}/versions/*")
-    return PipelineModel.load(f"{path}/models/{versions.agg(F.max('version')).first()[0]}")
+    return PipelineModel.load(f"{path}/models/{current_version(SparkSession.active(), path)}")
 
 
 def predict(model: PipelineModel, rows: DataFrame, id_col: str = ID_COL) -> DataFrame:

@@ -25,7 +25,7 @@ from tabflow.operators.checks import labelled_only
 from tabflow.operators.split import build_rows, holdout_rows
 from tabflow.plans.common import new_passengers, passengers, read_input, stored
 from tabflow.schema import ID_COL, NUMERIC_PREDICTORS, PREDICTORS, TARGET_COL, TEXT_PREDICTORS
-from tabflow.sources.tables import append_rows, export_csv, materialize, read_table, save_table
+from tabflow.sources.tables import append_rows, export_csv, materialize
 
 # The five configured classifiers, as the settings table describes them.
 TREE_SETTINGS = {"algo_name": "decision_tree", "prep_auto": "on", "tree_impurity_metric": "entropy",
@@ -224,8 +224,8 @@ def evaluate_models(spark: SparkSession, labelled: DataFrame, settings: Mapping[
 
     Splits are made once; fills are learned once on build rows and shared;
     the models are fitted concurrently (``parallelism`` at a time).
-    Each model is saved under its name, its confusion matrix replaces that
-    model's partition of the matrix table, and one accuracy row per model is
+    Each model is saved under its name, its confusion matrix replaces the
+    one stored for it, and one accuracy row per model is
     appended to the accuracy log. Returns the rows appended, best first.
     """
     build = TR.training_rows(build_rows(labelled))
@@ -238,10 +238,7 @@ def evaluate_models(spark: SparkSession, labelled: DataFrame, settings: Mapping[
             model = TR.fit_classifier(filled, s, filler, name)
             TR.save_model(model, model_path(spark, name))
             matrix = evaluate.confusion_matrix(_score_keep_actual(model, test))
-            # Each model replaces only its own partition folder, so concurrent fits never share a write.
-            part = stored(spark, *CONFUSION, f"model_name={name}")
-            save_table(matrix, part)
-            stored_matrix = read_table(spark, part)
+            stored_matrix = materialize(matrix, stored(spark, *CONFUSION, name))
             return name, s["algo_name"], evaluate.accuracy(stored_matrix), False
 
         results = run_concurrently(spark, one, settings, parallelism)
@@ -270,7 +267,8 @@ def refit(spark: SparkSession, labelled: DataFrame, choice: str, settings: Mappi
     name = f"{choice}_full"
     model = TR.train_model(labelled, settings, name)
     TR.save_model(model, model_path(spark, save_as or name))
-    matrix = evaluate.confusion_matrix(_score_keep_actual(model, holdout_rows(labelled)))
+    matrix = materialize(evaluate.confusion_matrix(_score_keep_actual(model, holdout_rows(labelled))),
+                         stored(spark, *CONFUSION, name))
     row = evaluate.accuracy_rows(spark, [(name, settings["algo_name"], evaluate.accuracy(matrix), True)])
     append_rows(row, stored(spark, *ACCURACY_LOG))
     return model, row

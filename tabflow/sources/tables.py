@@ -1,60 +1,81 @@
 """Stored tables: replace, append and export.
 
-Every write goes through the executors; nothing is gathered on the driver.
-Reading a stored table back gives later stages a fixed snapshot instead of
-re-running the query that produced it.
+Every write goes through the executors and into a folder of its own, so a result
+read earlier stays readable after its table is replaced, and jobs that write one
+table at the same time don't disturb each other. Older versions are kept; clear
+the workspace when no result is in use.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def save_table(df: DataFrame, path: str, mode: str = "overwrite",
-               partition_by: list[str] | None = None,
-               dynamic_partitions: bool = False) -> None:
-    """Write ``df`` as Parquet. ``overwrite`` replaces the whole table, or only
-    the partitions present in ``df`` when ``dynamic_partitions`` is set."""
-    writer = df.write.mode(mode).format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if dynamic_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.save(path)
+def new_version() -> str:
+    """A folder name that no other write uses; later ones sort after earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+
+
+def publish_version(spark: SparkSession, path: str, version: str) -> None:
+    """Make ``version`` the current one of the name ``path``."""
+    spark.range(1).select(F.lit(version).alias("version")).write.parquet(f"{path}/versions/{version}")
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The version published last under the name ``path``."""
+    versions = spark.read.schema("version string").parquet(f"{path}/versions/*")
+    return versions.agg(F.max("version")).first()[0]
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Replace the stored table ``path`` with the rows of ``df`` and return the stored copy.
+
+    The name switches to the new rows only when all of them are stored. The copy
+    keeps showing these rows when the table is replaced again.
+    """
+    spark, version = df.sparkSession, new_version()
+    df.write.parquet(f"{path}/data/{version}")
+    publish_version(spark, path, version)
+    return spark.read.schema(df.schema).parquet(f"{path}/data/{version}")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The current rows of a table that :func:`materialize` stored."""
+    return spark.read.parquet(f"{path}/data/{current_version(spark, path)}")
 
 
-def materialize(df: DataFrame, path: str, **kwargs) -> DataFrame:
-    """Replace the stored table at ``path`` with the rows of ``df`` and return the stored copy."""
-    save_table(df, path, mode="overwrite", **kwargs)
-    return read_table(df.sparkSession, path)
+def save_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store a stream's batch; when the batch is repeated, its rows replace those of the first try."""
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
 
 
 def append_rows(df: DataFrame, path: str) -> DataFrame:
-    """Add the rows of ``df`` to the table at ``path``, keeping earlier rows.
+    """Add the rows of ``df`` to the log ``path`` and return all of its rows."""
+    df.write.parquet(f"{path}/append={new_version()}")
+    return read_log(df.sparkSession, path)
 
-    Every call writes a folder of its own, so jobs that append at once lose nothing.
-    """
-    save_table(df, f"{path}/append={uuid.uuid4().hex}", mode="errorifexists")
-    return read_table(df.sparkSession, path).drop("append")
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """All rows that :func:`append_rows` added."""
+    return spark.read.parquet(path).drop("append")
 
 
 def export_csv(df: DataFrame, path: str, header_names: list[str] | None = None,
-               single_file: bool = False) -> None:
-    """Write ``df`` as comma-separated text with a header line.
+               single_file: bool = False) -> str:
+    """Write ``df`` as comma-separated text with a header line; return the new folder below ``path``.
 
     Values are quoted only when they need it, so integer columns come out bare.
     ``single_file`` writes one part file; it funnels the rows through one task
     and is meant for outputs of bounded size.
     """
-    out = df
-    if header_names:
-        out = out.toDF(*header_names)
+    out = df.toDF(*header_names) if header_names else df
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    folder = f"{path}/{new_version()}"
+    out.write.option("header", True).csv(folder)
+    return folder

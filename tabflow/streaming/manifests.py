@@ -6,9 +6,10 @@ batch overwrites only its own partition, so a batch replayed after a failure
 or restart replaces what it wrote before instead of adding to it. Progress
 lives in the query's checkpoint.
 
-Redeliveries are recognised per file: the first delivery of a file (its
-earliest ``received_at``, over this batch and every earlier one) is loaded;
-lines of later deliveries only count as deliveries. The registry of deliveries
+Redeliveries are recognised per file: the first batch that brings a file chooses
+its earliest delivery (by ``received_at``), and only lines of that one are ever
+loaded, in this batch and in later ones. Lines of other deliveries, even of an
+earlier one that arrives late, only count as deliveries. The registry of deliveries
 is one row per (file, delivery), far smaller than the lines.
 """
 
@@ -22,7 +23,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tabflow.schema import KIND_PREFIXES, LABELLED_KIND, UNLABELLED_KIND
 from tabflow.sources import manifests as M
-from tabflow.sources.tables import save_table
+from tabflow.sources.tables import save_batch
 
 LINE_SCHEMA = "file_name string, line_no bigint, received_at timestamp_ntz, line string"
 
@@ -33,9 +34,12 @@ def source_key(source: str) -> str:
 
 
 def file_stream(reader, source: str) -> DataFrame:
-    """Stream one named Parquet file: its folder, filtered to that file name."""
+    """Stream one stored table, be it a single Parquet file or a folder of part files.
+
+    Spark streams a plain path only if it is a folder; a pattern may match either.
+    """
     folder, _, name = source.rstrip("/").rpartition("/")
-    return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(f"{folder}/{{{name}}}")
 
 
 def _out(root: str, name: str) -> str:
@@ -49,45 +53,39 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    save_table(df.withColumn("batch_id", F.lit(batch_id)), path, partition_by=["batch_id"],
-               dynamic_partitions=True)
-
-
 def load_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Load one micro-batch of lines into the stored tables under ``root``."""
     spark = batch.sparkSession
     lines = batch.filter(M.kind_of(F.col("file_name")).isNotNull())
     deliveries = lines.select("file_name", "received_at").distinct()
-    _write_batch(deliveries, _out(root, "deliveries"), batch_id)
+    save_batch(deliveries, _out(root, "deliveries"), batch_id)
 
     # Earlier arrivals of the files in this batch only; the registry has one row per delivery.
     earlier = (_read_or_empty(spark, _out(root, "deliveries"),
                               "file_name string, received_at timestamp_ntz, batch_id int")
                .filter(F.col("batch_id") < batch_id)
                .join(deliveries.select("file_name").distinct(), "file_name", "left_semi")
-               .groupBy("file_name").agg(F.min("received_at").alias("known_first")))
+               .groupBy("file_name").agg(F.min(F.struct("batch_id", "received_at"))["received_at"].alias("chosen")))
     firsts = (deliveries.groupBy("file_name").agg(F.min("received_at").alias("batch_first"))
               .join(earlier, "file_name", "left")
-              .select("file_name", F.least("batch_first", F.coalesce("known_first", "batch_first"))
-                      .alias("first_at")))
+              .select("file_name", F.coalesce("chosen", "batch_first").alias("first_at")))
     fresh = (lines.join(firsts, "file_name")
              .filter(F.col("received_at") == F.col("first_at")).drop("first_at"))
 
     classified_all = []
     for kind in (LABELLED_KIND, UNLABELLED_KIND):
         classified = M.classify_lines(fresh, kind).persist()
-        _write_batch(M.loaded_rows(classified), _out(root, f"{kind}_passengers"), batch_id)
+        save_batch(M.loaded_rows(classified), _out(root, f"{kind}_passengers"), batch_id)
         classified_all.append(classified)
     # One write per table and batch: a second write into the same batch partition would replace the first.
     labelled, unlabelled = classified_all
-    _write_batch(M.rejected_rows(labelled, with_kind=True).unionByName(
+    save_batch(M.rejected_rows(labelled, with_kind=True).unionByName(
         M.rejected_rows(unlabelled, with_kind=True)), _out(root, "quarantine"), batch_id)
-    _write_batch(M.dropped_rows(labelled, with_kind=True).unionByName(
+    save_batch(M.dropped_rows(labelled, with_kind=True).unionByName(
         M.dropped_rows(unlabelled, with_kind=True)), _out(root, "dropped_lines"), batch_id)
     status = labelled.select("file_name", "line_no", "kind", "status").unionByName(
         unlabelled.select("file_name", "line_no", "kind", "status"))
-    _write_batch(status, _out(root, "line_status"), batch_id)
+    save_batch(status, _out(root, "line_status"), batch_id)
     for classified in classified_all:
         classified.unpersist()
 

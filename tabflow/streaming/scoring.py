@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabflow.models.train import load_model
 from tabflow.schema import ID_COL, passenger_schema
-from tabflow.sources.tables import save_table
+from tabflow.sources.tables import save_batch
 from tabflow.streaming.manifests import file_stream
 
 
@@ -41,8 +41,7 @@ def start(spark: SparkSession, source: str, model_path: str, output: str, checkp
     unique = stream.dropDuplicates([ID_COL])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        save_table(score_frame(model, batch).withColumn("batch_id", F.lit(batch_id)), output,
-                   partition_by=["batch_id"], dynamic_partitions=True)
+        save_batch(score_frame(model, batch), output, batch_id)
 
     writer = unique.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

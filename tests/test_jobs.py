@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabflow.plans import exploration, modelling
 from tabflow.plans.common import stored
-from tabflow.sources.tables import read_table
+from tabflow.sources.tables import read_log, read_table
 
 
 def test_exploration_stores_every_result(spark, odd_dir):
@@ -29,16 +29,16 @@ def test_evaluation_ranks_configured_models(spark, odd_dir):
     before = 0
     log_path = stored(spark, "tables", "accuracy_log")
     if os.path.exists(log_path):
-        before = read_table(spark, log_path).count()
+        before = read_log(spark, log_path).count()
     board = modelling.train_evaluate_classifiers(spark, odd_dir).collect()
     assert [r["model_name"] for r in board] == [r["model_name"] for r in sorted(
         board, key=lambda r: (-r["accuracy"], r["model_name"]))]
     assert {r["model_name"] for r in board} == {"tree_model", "forest_model", "glm_model", "bayes_model",
                                                  "svm_model"}
     assert all(r["accuracy"] >= 0.73 and r["in_sample"] is False for r in board)
-    assert read_table(spark, log_path).count() == before + 5
-    matrices = read_table(spark, stored(spark, "tables", "confusion_matrix"))
-    assert matrices.select("model_name").distinct().count() >= 5
+    assert read_log(spark, log_path).count() == before + 5
+    for r in board:
+        assert read_table(spark, stored(spark, "tables", "confusion_matrix", r["model_name"])).count() > 0
 
 
 def test_refit_scores_exports_and_reports_coverage(spark, odd_dir):
@@ -50,7 +50,8 @@ def test_refit_scores_exports_and_reports_coverage(spark, odd_dir):
     assert predictions.count() + uncovered.count() == ids.count()
     scores = read_table(spark, stored(spark, "tables", "batch_scores"))
     assert scores.count() == 2 * ids.count()
-    parts = glob.glob(os.path.join(stored(spark, "exports", "predictions_csv"), "part-*.csv"))
+    newest = max(glob.glob(os.path.join(stored(spark, "exports", "predictions_csv"), "*")))
+    parts = glob.glob(os.path.join(newest, "part-*.csv"))
     lines = []
     for part in parts:
         with open(part) as f:
@@ -58,5 +59,5 @@ def test_refit_scores_exports_and_reports_coverage(spark, odd_dir):
         assert body[0] == "PassengerId,Survived"
         lines += body[1:]
     assert len(lines) == predictions.count() and all('"' not in line for line in lines)
-    log = read_table(spark, stored(spark, "tables", "accuracy_log")).filter(F.col("model_name") == "tree_model_full")
+    log = read_log(spark, stored(spark, "tables", "accuracy_log")).filter(F.col("model_name") == "tree_model_full")
     assert log.count() >= 1 and all(r["in_sample"] for r in log.collect())
