@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.operators.impute import learn_means, learn_modes
-from tabflow.operators.profile import categorical_profile
 
 
 class _ColumnsParams(Params):
@@ -56,11 +55,23 @@ class _StateParams(Params):
 # Filling missing predictors
 
 
+def _number(column: str) -> Column:
+    value = F.col(column).cast("double")
+    return F.when(~F.isnan(value), value)
+
+
+def _lookup(table: dict[str, float], key: Column) -> Column:
+    """The number that ``table`` has for ``key``; the table is one constant of the plan, however long."""
+    return F.element_at(F.from_json(F.lit(json.dumps(table)), "map<string,double>"), key)
+
+
 class FillImputer(Estimator, _ColumnsParams, DefaultParamsReadable, DefaultParamsWritable):
     """Learns a mean for every numeric column and the most frequent value for every text column.
 
     Numeric columns are cast to double, so a fractional mean is never
     truncated. Ties between most frequent values go to the smallest value.
+    NaN counts as missing. A column without any value gets the same fill on every
+    row, so it has no say in a model.
     """
 
     @keyword_only
@@ -69,7 +80,8 @@ class FillImputer(Estimator, _ColumnsParams, DefaultParamsReadable, DefaultParam
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "FillImputerModel":
-        means = learn_means(dataset, self.getNumericCols())
+        numbers = dataset.select([_number(c).alias(c) for c in self.getNumericCols()])
+        means = learn_means(numbers, self.getNumericCols())
         modes = learn_modes(dataset, self.getTextCols())
         model = FillImputerModel(numericCols=self.getNumericCols(), textCols=self.getTextCols(),
                                  state=json.dumps({"mean": means, "mode": modes}))
@@ -93,79 +105,15 @@ class FillImputerModel(Model, _ColumnsParams, _StateParams, DefaultParamsReadabl
         for c in dataset.columns:
             col = F.col(c)
             if c in self.getNumericCols():
-                col = col.cast("double")
                 value = fills["mean"].get(c)
-                if value is not None:
-                    col = F.coalesce(col, F.lit(float(value)))
+                col = F.lit(0.0) if value is None else F.coalesce(_number(c), F.lit(float(value)))
             elif c in self.getTextCols():
                 value = fills["mode"].get(c)
-                if value is not None:
-                    col = F.coalesce(col, F.lit(value))
+                col = F.lit("") if value is None else F.coalesce(col, F.lit(value))
             out.append(col.alias(c))
         return dataset.select(out)
 
 
-# ---------------------------------------------------------------------------
-# Indicator encoding with a baseline value
-
-
-class IndicatorEncoder(Estimator, _ColumnsParams, DefaultParamsReadable, DefaultParamsWritable):
-    """One 0/1 column per value of each text column seen in training, but the baseline.
-
-    The baseline is the most frequent value (ties to the smallest), so the
-    indicators and an intercept are never collinear. A value not seen in
-    training, or NULL, sets no indicator and so scores as the baseline.
-    """
-
-    maxValues = Param(Params._dummy(), "maxValues", "most distinct values a column may have",
-                      typeConverter=TypeConverters.toInt)
-
-    @keyword_only
-    def __init__(self, *, textCols=None, maxValues=10000):
-        super().__init__()
-        self._setDefault(maxValues=10000)
-        self._set(**self._input_kwargs)
-
-    def _fit(self, dataset: DataFrame) -> "IndicatorEncoderModel":
-        cols = self.getTextCols()
-        limit = self.getOrDefault(self.maxValues)
-        profile = {r["column_name"]: r for r in categorical_profile(dataset, cols).collect()}
-        too_many = [c for c in cols if profile[c.lower()]["unique"] > limit]
-        if too_many:
-            raise ValueError(f"columns {too_many} have more than {limit} distinct values; bin them first")
-        values = (dataset.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in cols])).alias("p"))
-            .select("p.*").filter(F.col("v").isNotNull()).distinct().collect())
-        levels: dict[str, list[str]] = {c: [] for c in cols}
-        for r in values:
-            levels[r["c"]].append(r["v"])
-        state = {}
-        for c in cols:
-            baseline = profile[c.lower()]["top"]
-            state[c] = sorted(v for v in levels[c] if v != baseline)
-        return IndicatorEncoderModel(textCols=cols, state=json.dumps(state))
-
-
-class IndicatorEncoderModel(Model, _ColumnsParams, _StateParams, DefaultParamsReadable, DefaultParamsWritable):
-
-    @keyword_only
-    def __init__(self, *, textCols=None, state=None):
-        super().__init__()
-        self._set(**self._input_kwargs)
-
-    def outputCols(self) -> list[str]:
-        state = self.getState()
-        return [f"{c}__{i}" for c in self.getTextCols() for i, _ in enumerate(state[c])]
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        state = self.getState()
-        extra = []
-        for c in self.getTextCols():
-            for i, v in enumerate(state[c]):
-                extra.append(F.when(F.col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)).alias(f"{c}__{i}"))
-        return dataset.select("*", *extra)
-
-
 # ---------------------------------------------------------------------------
 # Naive Bayes over binned numbers and text values
 
@@ -182,13 +130,11 @@ class BinnedNaiveBayes(Estimator, _ColumnsParams, DefaultParamsReadable, Default
     labelCol = Param(Params._dummy(), "labelCol", "label column", typeConverter=TypeConverters.toString)
     numBins = Param(Params._dummy(), "numBins", "quantile bins per numeric column",
                     typeConverter=TypeConverters.toInt)
-    maxValues = Param(Params._dummy(), "maxValues", "most distinct values a text column may have",
-                      typeConverter=TypeConverters.toInt)
 
     @keyword_only
-    def __init__(self, *, numericCols=None, textCols=None, labelCol="label", numBins=10, maxValues=10000):
+    def __init__(self, *, numericCols=None, textCols=None, labelCol="label", numBins=10):
         super().__init__()
-        self._setDefault(labelCol="label", numBins=10, maxValues=10000)
+        self._setDefault(labelCol="label", numBins=10)
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "BinnedNaiveBayesModel":
@@ -203,11 +149,6 @@ class BinnedNaiveBayes(Estimator, _ColumnsParams, DefaultParamsReadable, Default
             F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value"))
             for c in numeric + text])).alias("p")).select("_label", "p.*")
         counts = pairs.groupBy("feature", "value", "_label").agg(F.count(F.lit(1)).alias("n"))
-        limit = self.getOrDefault(self.maxValues)
-        sizes = counts.groupBy("feature").agg(F.count_distinct("value").alias("k")).collect()
-        too_many = [r["feature"] for r in sizes if r["k"] > limit]
-        if too_many:
-            raise ValueError(f"features {too_many} have more than {limit} distinct values; bin them first")
         class_counts = {r["_label"]: r["n"] for r in
                         keyed.groupBy("_label").agg(F.count(F.lit(1)).alias("n")).collect()}
         table: dict[str, dict[str, dict[int, int]]] = {}
@@ -267,10 +208,9 @@ class BinnedNaiveBayesModel(Model, _ColumnsParams, _StateParams, DefaultParamsRe
             for feature, (table, unseen) in per_feature.items():
                 if not table[k]:
                     continue
-                lookup = F.create_map(*[x for v, ll in sorted(table[k].items()) for x in (F.lit(v), F.lit(ll))])
                 key = keys[feature]
                 s = s + F.when(key.isNull(), F.lit(0.0)).otherwise(
-                    F.coalesce(F.element_at(lookup, key), F.lit(unseen[k])))
+                    F.coalesce(_lookup(table[k], key), F.lit(unseen[k])))
             scores.append(s)
         raw = F.array(*scores)
         top = F.array_max(raw)
@@ -304,10 +244,6 @@ class CategoryBinner(Estimator, _ColumnsParams, DefaultParamsReadable, DefaultPa
 
     def _fit(self, dataset: DataFrame) -> "CategoryBinnerModel":
         numeric, text = self.getNumericCols(), self.getTextCols()
-        profile = {r["column_name"]: r["unique"] for r in categorical_profile(dataset, text).collect()} if text else {}
-        too_many = [c for c in text if profile[c.lower()] > 10000]
-        if too_many:
-            raise ValueError(f"columns {too_many} have more than 10000 distinct values; bin them first")
         edges = _quantile_edges(dataset, numeric, self.getOrDefault(self.numBins))
         values = (dataset.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in text])).alias("p"))
@@ -332,8 +268,8 @@ class CategoryBinnerModel(Model, _ColumnsParams, _StateParams, DefaultParamsRead
                  for c in self.getNumericCols()]
         for c in self.getTextCols():
             levels = state["levels"][c]
-            index = F.create_map(*[x for i, v in enumerate(levels) for x in (F.lit(v), F.lit(float(i)))])
-            parts.append(F.coalesce(F.element_at(index, F.col(c)), F.lit(float(len(levels)))))
+            index = {v: float(i) for i, v in enumerate(levels)}
+            parts.append(F.coalesce(_lookup(index, F.col(c)), F.lit(float(len(levels)))))
         return dataset.select("*", array_to_vector(F.array(*parts)).alias("features"))
 
 

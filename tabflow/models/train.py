@@ -10,8 +10,8 @@ Preparation by algorithm (the automatic preparation of each model):
 ==================  ===========================================================
 decision_tree,      text indexed (unseen values get their own index), numbers
 random_forest       as they are; trees split on categories directly
-logistic_regression one indicator per seen text value but a baseline; numbers
-                    as they are (the solver standardizes internally)
+logistic_regression one indicator per seen text value but the most frequent;
+                    numbers standardized
 linear_svm          as logistic regression; the margin is turned into a
                     probability by a logistic fit on the training margins
 naive_bayes         numbers cut at quantile edges, text values as they are
@@ -27,21 +27,20 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
                                        RandomForestClassifier)
-from pyspark.ml.feature import StringIndexer, VectorAssembler, VectorSlicer
+from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler,
+                                VectorSlicer)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.models.stages import (BinnedNaiveBayes, CategoryBinner, FillImputer, FillImputerModel,
-                                   IndicatorEncoder, ModelInfo)
+from tabflow.models.stages import (BinnedNaiveBayes, CategoryBinner, FillImputer, FillImputerModel, ModelInfo)
 from tabflow.schema import ID_COL, NUMERIC_PREDICTORS, TARGET_COL, TEXT_PREDICTORS
 from tabflow.sources.tables import current_version, new_version, publish_version
 
 ALGORITHMS = ("decision_tree", "random_forest", "logistic_regression", "naive_bayes", "linear_svm")
 DEFAULT_SEED = 42
-# Hinge-loss iterations: each is a pass over the data, and held-out accuracy is
-# already flat after ten of them on the passenger tables.
-SVM_MAX_ITER = 20
+# The SVM ends when an iteration improves its loss by less than this share; the limit is never reached in practice.
+SVM_TOLERANCE, SVM_MAX_ITER = 1e-4, 10_000
 
 
 def settings_by_model(settings: DataFrame) -> dict[str, dict[str, str]]:
@@ -82,8 +81,10 @@ def training_rows(train: DataFrame, numeric: Sequence[str] = NUMERIC_PREDICTORS,
     Seeded fits (the forest's bootstrap samples) then repeat exactly on the
     same input, and every model of a job reads the rows once from the cache.
     """
-    partitions = partitions or int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = train.select(id_col, F.col(target).cast("double").alias(target), *numeric, *text)
+    # As many parts as the input has splits, so that a part doesn't grow with the table.
+    partitions = partitions or max(int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                                   rows.rdd.getNumPartitions())
     return _stable_order(rows, id_col, partitions).persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -121,17 +122,32 @@ def train_model(train: DataFrame, settings: Mapping[str, str], model_name: str =
         rows.unpersist()
 
 
-MAX_CATEGORIES = 10000
+#: Trees compare all values of a column at every split; with more than this their fit hardly ends.
+MAX_TREE_VALUES = 10_000
 
 
-def check_cardinality(df: DataFrame, columns: Sequence[str], limit: int = MAX_CATEGORIES) -> None:
-    """Refuse text predictors with more distinct values than an encoder should hold."""
-    if not columns:
-        return
-    counts = df.agg(*[F.approx_count_distinct(F.col(c), 0.05).alias(c) for c in columns]).first()
-    too_many = [c for c in columns if counts[c] > limit]
-    if too_many:
-        raise ValueError(f"columns {too_many} have more than {limit} distinct values; bin them first")
+def fit_indicators(filled: DataFrame, numeric: list[str], text: list[str]) -> PipelineModel:
+    """Standardized numbers and one 0/1 entry for each text value but the most frequent, as a sparse vector.
+
+    Values unseen in training count as the most frequent one. The indicators and an
+    intercept are never collinear. A column with a single value has no entry.
+    """
+    numbers = VectorAssembler(inputCols=numeric, outputCol="numbers")
+    scaler = StandardScaler(inputCol="numbers", outputCol="scaled", withMean=True).fit(numbers.transform(filled))
+    stages, rows, encoded = [numbers, scaler], filled, []
+    if text:
+        indexer = StringIndexer(inputCols=text, outputCols=[f"{c}__idx" for c in text], handleInvalid="keep",
+                                stringOrderType="frequencyDesc").fit(filled)
+        sizes = {c: len(labels) for c, labels in zip(text, indexer.labelsArray) if len(labels) > 1}
+        encoded = [f"{c}__values" for c in sizes]
+        # The encoder leaves out the last index, so the most frequent and unseen values move there.
+        levels = [f"IF(`{c}__idx` IN (0, {n}), {n - 1}, `{c}__idx` - 1) AS `{c}__level`" for c, n in sizes.items()]
+        if levels:
+            moved = SQLTransformer(statement=f"SELECT *, {', '.join(levels)} FROM __THIS__")
+            rows = moved.transform(indexer.transform(filled))
+            encoder = OneHotEncoder(inputCols=[f"{c}__level" for c in sizes], outputCols=encoded).fit(rows)
+            stages += [indexer, moved, encoder]
+    return PipelineModel(stages=[*stages, VectorAssembler(inputCols=["scaled", *encoded], outputCol="features")])
 
 
 def fit_preparation(algo: str, filled: DataFrame, numeric: Sequence[str],
@@ -139,18 +155,18 @@ def fit_preparation(algo: str, filled: DataFrame, numeric: Sequence[str],
     """The fitted preparation an algorithm needs, producing a ``features`` vector."""
     numeric, text = list(numeric), list(text)
     if algo in ("decision_tree", "random_forest"):
-        check_cardinality(filled, text)
         indexed = [f"{c}__idx" for c in text]
         indexer = StringIndexer(inputCols=text, outputCols=indexed, handleInvalid="keep",
                                 stringOrderType="alphabetAsc").fit(filled)
+        too_many = [c for c, labels in zip(text, indexer.labelsArray) if len(labels) > MAX_TREE_VALUES]
+        if too_many:
+            raise ValueError(f"columns {too_many} have more than {MAX_TREE_VALUES} distinct values; bin them first")
         return PipelineModel(stages=[indexer, VectorAssembler(inputCols=numeric + indexed,
                                                               outputCol="features")])
     if algo == "naive_bayes":
         binner = CategoryBinner(numericCols=numeric, textCols=text).fit(filled)
         return PipelineModel(stages=[binner])
-    encoder = IndicatorEncoder(textCols=text).fit(filled)
-    return PipelineModel(stages=[encoder, VectorAssembler(inputCols=numeric + encoder.outputCols(),
-                                                          outputCol="features")])
+    return fit_indicators(filled, numeric, text)
 
 
 def _fit_algorithm(algo, filled, settings, numeric, text, target, seed):
@@ -183,7 +199,7 @@ def _fit_algorithm(algo, filled, settings, numeric, text, target, seed):
                                     regParam=0.0, maxIter=100).fit(prepared)
             return list(prep.stages), [lr]
         svm = LinearSVC(labelCol=target, featuresCol="features", rawPredictionCol="svm_raw",
-                        predictionCol="svm_prediction", maxIter=SVM_MAX_ITER).fit(prepared)
+                        predictionCol="svm_prediction", maxIter=SVM_MAX_ITER, tol=SVM_TOLERANCE).fit(prepared)
         slicer = VectorSlicer(inputCol="svm_raw", outputCol="svm_margin", indices=[1])
         platt = LogisticRegression(labelCol=target, featuresCol="svm_margin", family="binomial",
                                    regParam=0.0).fit(slicer.transform(svm.transform(prepared)))

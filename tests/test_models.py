@@ -144,3 +144,19 @@ def test_fills_ignore_test_rows(spark, rows):
     shifted = rows.withColumn("age", F.when(F.hash("passenger_id") % 2 == 0, F.col("age") + 1000).otherwise(F.col("age")))
     mixed = build_rows(rows).unionByName(holdout_rows(shifted))
     assert modelling.learn_fills(build_rows(mixed)).fills() == base
+
+
+@pytest.fixture(scope="module")
+def wide_rows(spark):
+    """Made-up rows: a text column with 20,000 values, one NaN, and columns without any value."""
+    return spark.range(60_000).selectExpr(
+        "id", "CAST(id % 2 AS int) AS y", "IF(id = 7, double('NaN'), CAST(id % 2 * 3 + id % 5 AS double)) AS x",
+        "CAST(NULL AS double) AS no_number", "concat('v', id % 20000) AS t", "CAST(NULL AS string) AS no_text")
+
+
+@pytest.mark.parametrize("algo", ["logistic_regression", "naive_bayes", "linear_svm"])
+def test_many_values_nan_and_empty_predictors_train(wide_rows, algo):
+    settings = {"algo_name": algo, "forest_num_trees": "2", "tree_max_depth": "2"}
+    model = TR.train_model(wide_rows, settings, numeric=["x", "no_number"], text=["t", "no_text"], id_col="id", target="y")
+    scored = model.transform(wide_rows)
+    assert scored.filter("prediction = y").count() > 0.7 * 60_000
