@@ -5,7 +5,8 @@ random registers, at times that add up exponential steps; a register keeps the
 earliest time, on an exponential scale, and late times are cut off. Registers
 of two sets are equal about as often as the sets overlap. Documents that agree
 on a band of registers are compared: first by the likelihood of all registers
-together, then, where that leaves a chance, on their full sets.
+together, then, where that leaves a chance, on a sample of their shingles and
+on their full sets.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ SCALE = 1.02
 LOG_DOUBT = 8.0
 #: Rows of a bucket that one comparison takes from either side.
 BLOCK = 512
+#: So many of a set's shingles, those with the smallest hashes, are compared before the full sets.
+SAMPLE, NO_SHINGLE = 256, np.uint32(2**32 - 1)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,6 +92,38 @@ def may_reach(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarr
     return (most >= similarity - 1e-9) & (wanted >= best - LOG_DOUBT)
 
 
+def sample_sets(docs: DataFrame, words: int) -> DataFrame:
+    """``set_key`` and ``sample`` of each text: its smallest shingles by a 32-bit hash, in order, filled up to equal length."""
+    def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            shingles, sizes = shingle_sets(part.column("text"), words)
+            value, owner = (mix(shingles) >> np.uint64(32)).astype(np.uint32), np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((value, owner))
+            place = np.arange(len(order)) - (np.cumsum(sizes) - sizes)[owner]
+            early = place < SAMPLE
+            out = np.full((len(sizes), SAMPLE), NO_SHINGLE)
+            out[owner[early], place[early]] = value[order][early]
+            yield pa.RecordBatch.from_arrays([part.column("set_key"), pa.array([r.tobytes() for r in out], pa.binary())],
+                                             ["set_key", "sample"])
+
+    return docs.select("set_key", "text").mapInArrow(sample, "set_key binary, sample binary")
+
+
+def samples_reach(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether the samples of each pair leave a chance that the sets are as similar as wanted.
+
+    Up to the smaller of the two largest hashes, both samples are complete. Sets that fit
+    into their samples are compared exactly, others with a margin of five standard deviations.
+    """
+    last = np.minimum(a[:, -1], b[:, -1])
+    merged = np.sort(np.concatenate([a, b], 1), 1)
+    seen = (merged <= last[:, None]) & (merged != NO_SHINGLE)
+    both = ((merged[:, 1:] == merged[:, :-1]) & seen[:, 1:]).sum(1)
+    either = seen.sum(1) - both
+    margin = np.where(last == NO_SHINGLE, 1e-9, 5 * np.sqrt(either * similarity * (1 - similarity)))
+    return both + margin >= similarity * either
+
+
 def _registers(column: pd.Series | np.ndarray) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint16).reshape(-1, REGISTERS)
 
@@ -144,9 +179,9 @@ def likely(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
 
 
 def across_groups(members: DataFrame, similarity: float, closest: bool) -> DataFrame:
-    """Pairs of a bucket that aren't connected yet and that their registers don't rule out.
+    """Pairs of a bucket that aren't connected yet and that neither registers nor samples rule out.
 
-    ``members`` has ``bucket``, ``root``, ``set_key``, ``n_shingles`` and ``registers``.
+    ``members`` has ``bucket``, ``root``, ``set_key``, ``n_shingles``, ``registers`` and ``sample``.
     In each bucket, rows outside its largest connected group meet all rows of other
     groups, block by block, so the connected bulk of a bucket is never compared with
     itself and no task holds more than two blocks of a bucket at once. With
@@ -159,7 +194,7 @@ def across_groups(members: DataFrame, similarity: float, closest: bool) -> DataF
     blocks = lambda n: F.ceil(n / BLOCK).cast("int")
     all_blocks, outside_blocks = blocks(F.col("rows")), blocks(F.col("rows") - F.col("largest"))
     own = lambda n: F.pmod(F.hash("set_key"), n)
-    columns = ["bucket", "root", "set_key", "n_shingles", "registers", "outside"]
+    columns = ["bucket", "root", "set_key", "n_shingles", "registers", "sample", "outside"]
     right = rows.select(*columns, F.lit(False).alias("left"), own(all_blocks).alias("j"),
                         F.explode(F.sequence(F.lit(0), outside_blocks - 1)).alias("i"))
     left = rows.filter("outside").select(*columns, F.lit(True).alias("left"), own(outside_blocks).alias("i"),
@@ -168,6 +203,7 @@ def across_groups(members: DataFrame, similarity: float, closest: bool) -> DataF
     def compare(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in _whole_blocks(frames):
             registers, sizes, roots = _registers(frame.registers), frame.n_shingles.to_numpy(), frame.root.to_numpy()
+            samples = np.frombuffer(b"".join(frame["sample"]), np.uint32).reshape(-1, SAMPLE)
             keys, is_left, outside = frame.set_key.to_numpy(), frame.left.to_numpy(), frame.outside.to_numpy()
             place = (frame.bucket.to_numpy(), frame.i.to_numpy(), frame.j.to_numpy())
             cuts = np.flatnonzero(np.any([p[1:] != p[:-1] for p in place], 0)) + 1
@@ -184,6 +220,10 @@ def across_groups(members: DataFrame, similarity: float, closest: bool) -> DataF
                     if len(x):
                         good = may_reach(registers[x], registers[y], sizes[x], sizes[y], similarity)
                         x, y = x[good], y[good]
+                        good = [samples_reach(samples[x[n:n + 4096]], samples[y[n:n + 4096]], similarity)
+                                for n in range(0, len(x), 4096)]
+                        good = np.concatenate([np.zeros(0, bool), *good])
+                        x, y = x[good], y[good]
                     if closest and len(x):
                         order = np.lexsort(((registers[x] != registers[y]).sum(1), x))
                         x, y = x[order], y[order]
@@ -227,21 +267,27 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("registers", 2 * i + 1, 2 * BAND)) for i in range(0, REGISTERS, BAND)])
     banded = nodes.select("set_key", F.explode(bands).alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("set_key").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     members = stage(banded.join(shared, "bucket"), "buckets")
     sources = members.select("set_key").distinct().join(nodes, "set_key").select("set_key", "id")
     candidates = stage(texts.join(sources, "id").dropDuplicates(["set_key"]), "candidates")
-
-    # First every document meets the leaders of its buckets: that connects the bulk of large groups.
-    led = stage(likely(members.filter("set_key <> leader").select(F.col("leader").alias("a"), F.col("set_key").alias("b"))
-                       .distinct(), nodes, percent / 100), "pairs")
+    samples = stage(sample_sets(candidates, words), "samples")
+
+    # First every document meets one leader, which connects the bulk of large groups. A bucket is led by
+    # its most central document, and of its buckets' leaders a document meets the one it shares most with.
+    central = members.groupBy("set_key").agg(F.sum("n").alias("weight"))
+    leaders = members.join(central, "set_key").groupBy("bucket").agg(F.max(F.struct("weight", "set_key"))["set_key"].alias("a"))
+    meetings = (members.join(leaders, "bucket").filter("set_key <> a").groupBy("a", F.col("set_key").alias("b")).count()
+                .groupBy("b").agg(F.max(F.struct("count", "a"))["a"].alias("a")).select("a", "b"))
+    led = stage(likely(meetings, nodes, percent / 100), "pairs")
     links, tested = stage(confirm(led, candidates, words, percent), "links"), led
     # Then whatever shares a bucket and isn't connected yet: the most promising pairs first, as
     # they connect nearly all the rest of a group, then every pair that is left.
     for closest in (True, False):
         groups = components(links)
         grouped = (members.join(groups, members.set_key == groups.node, "left")
-                   .select("bucket", "set_key", F.coalesce("root", "set_key").alias("root")).join(nodes.drop("id"), "set_key"))
+                   .select("bucket", "set_key", F.coalesce("root", "set_key").alias("root"))
+                   .join(nodes.drop("id"), "set_key").join(samples, "set_key"))
         pairs = stage(across_groups(grouped, percent / 100, closest).distinct().join(
             tested.union(tested.select("b", "a")), ["a", "b"], "left_anti"), "pairs")
         links = links.union(stage(confirm(pairs, candidates, words, percent), "links"))
