@@ -8,10 +8,10 @@ settings. Saving writes the whole pipeline; loading by name restores it.
 Preparation by algorithm (the automatic preparation of each model):
 
 ==================  ===========================================================
-decision_tree,      text indexed (unseen values get their own index), numbers
-random_forest       as they are; trees split on categories directly
+decision_tree,      text values ranked by their share of positive rows, numbers
+random_forest       as they are
 logistic_regression one indicator per seen text value but the most frequent;
-                    numbers standardized
+                    numbers standardized unless ``prep_auto`` is off
 linear_svm          as logistic regression; the margin is turned into a
                     probability by a logistic fit on the training margins
 naive_bayes         numbers cut at quantile edges, text values as they are
@@ -27,8 +27,8 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
                                        RandomForestClassifier)
-from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler,
-                                VectorSlicer)
+from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, StringIndexerModel,
+                                VectorAssembler, VectorSlicer)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,7 @@ from tabflow.schema import ID_COL, NUMERIC_PREDICTORS, TARGET_COL, TEXT_PREDICTO
 from tabflow.sources.tables import current_version, new_version, publish_version
 
 ALGORITHMS = ("decision_tree", "random_forest", "logistic_regression", "naive_bayes", "linear_svm")
+SETTINGS = ("algo_name", "prep_auto", "tree_impurity_metric", "tree_max_depth", "forest_num_trees")
 DEFAULT_SEED = 42
 # The SVM ends when an iteration improves its loss by less than this share; the limit is never reached in practice.
 SVM_TOLERANCE, SVM_MAX_ITER = 1e-4, 10_000
@@ -56,6 +57,9 @@ def settings_by_model(settings: DataFrame) -> dict[str, dict[str, str]]:
 
 
 def _algorithm(settings: Mapping[str, str]) -> str:
+    unknown = sorted(set(settings) - set(SETTINGS))
+    if unknown or settings.get("prep_auto", "on") not in ("on", "off"):
+        raise ValueError(f"unknown settings {unknown} or prep_auto neither on nor off; expected {SETTINGS}")
     algo = settings.get("algo_name")
     if algo not in ALGORITHMS:
         raise ValueError(f"unknown algo_name {algo!r}; expected one of {ALGORITHMS}")
@@ -105,9 +109,9 @@ def train_model(train: DataFrame, settings: Mapping[str, str], model_name: str =
                 partitions: int | None = None, filler: FillImputerModel | None = None) -> PipelineModel:
     """Fit the classifier the settings describe on ``train`` (rows with a 0/1 target).
 
-    Recognised settings: ``algo_name`` (required), ``tree_impurity_metric``,
-    ``tree_max_depth``, ``forest_num_trees``, ``prep_auto``; others keep the
-    algorithm's defaults. An unknown ``algo_name`` is an error. Fills are
+    Settings: ``algo_name`` (required), ``tree_impurity_metric``, ``tree_max_depth``,
+    ``forest_num_trees``, ``prep_auto`` (on or off); those not given keep the
+    algorithm's defaults. Unknown names and algorithms are errors. Fills are
     learned on ``train`` unless a fitted ``filler`` is passed, which lets
     several models share one set of fills learned on the same rows.
     """
@@ -122,19 +126,41 @@ def train_model(train: DataFrame, settings: Mapping[str, str], model_name: str =
         rows.unpersist()
 
 
-#: Trees compare all values of a column at every split; with more than this their fit hardly ends.
-MAX_TREE_VALUES = 10_000
+def fit_ranks(filled: DataFrame, numeric: list[str], text: list[str], target: str) -> PipelineModel:
+    """Numbers as they are, and each text value as its rank by the share of positive rows.
+
+    For two classes, the best split of a column's values is a cut in this order, so trees
+    treat the rank as a number, whatever the number of values. A share counts half a positive
+    row more, of one more row, so rare values lean to the middle; ties go by value. Values
+    unseen in training count as the most frequent one.
+    """
+    labels, ranks = [], []
+    for c in text:
+        values = filled.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count("*").alias("n"), F.sum(target).alias("positive"))
+        found = values.orderBy((F.col("positive") + 0.5) / (F.col("n") + 1), c).collect()
+        labels.append([r[c] for r in found])
+        common = max(range(len(found)), key=lambda i: found[i]["n"], default=0)
+        ranks.append(f"IF(`{c}__idx` = {len(found)}, {common}, `{c}__idx`) + 0D AS `{c}__rank`")
+    stages = []
+    if text:
+        indexer = StringIndexerModel.from_arrays_of_labels(labels, inputCols=text, outputCols=[f"{c}__idx" for c in text],
+                                                           handleInvalid="keep")
+        stages = [indexer, SQLTransformer(statement=f"SELECT *, {', '.join(ranks)} FROM __THIS__")]
+    return PipelineModel(stages=[*stages, VectorAssembler(inputCols=[*numeric, *(f"{c}__rank" for c in text)],
+                                                          outputCol="features")])
 
 
-def fit_indicators(filled: DataFrame, numeric: list[str], text: list[str]) -> PipelineModel:
-    """Standardized numbers and one 0/1 entry for each text value but the most frequent, as a sparse vector.
+def fit_indicators(filled: DataFrame, numeric: list[str], text: list[str], scale: bool = True) -> PipelineModel:
+    """Numbers, standardized with ``scale``, and one 0/1 entry for each text value but the most frequent, as a sparse vector.
 
     Values unseen in training count as the most frequent one. The indicators and an
     intercept are never collinear. A column with a single value has no entry.
     """
     numbers = VectorAssembler(inputCols=numeric, outputCol="numbers")
-    scaler = StandardScaler(inputCol="numbers", outputCol="scaled", withMean=True).fit(numbers.transform(filled))
-    stages, rows, encoded = [numbers, scaler], filled, []
+    stages, encoded = [numbers], []
+    if scale:
+        scaler = StandardScaler(inputCol="numbers", outputCol="scaled", withMean=True)
+        stages.append(scaler.fit(numbers.transform(filled)))
     if text:
         indexer = StringIndexer(inputCols=text, outputCols=[f"{c}__idx" for c in text], handleInvalid="keep",
                                 stringOrderType="frequencyDesc").fit(filled)
@@ -147,48 +173,38 @@ def fit_indicators(filled: DataFrame, numeric: list[str], text: list[str]) -> Pi
             rows = moved.transform(indexer.transform(filled))
             encoder = OneHotEncoder(inputCols=[f"{c}__level" for c in sizes], outputCols=encoded).fit(rows)
             stages += [indexer, moved, encoder]
-    return PipelineModel(stages=[*stages, VectorAssembler(inputCols=["scaled", *encoded], outputCol="features")])
+    return PipelineModel(stages=[*stages, VectorAssembler(inputCols=["scaled" if scale else "numbers", *encoded], outputCol="features")])
 
 
 def fit_preparation(algo: str, filled: DataFrame, numeric: Sequence[str],
-                    text: Sequence[str]) -> PipelineModel:
+                    text: Sequence[str], target: str = TARGET_COL, scale: bool = True) -> PipelineModel:
     """The fitted preparation an algorithm needs, producing a ``features`` vector."""
     numeric, text = list(numeric), list(text)
     if algo in ("decision_tree", "random_forest"):
-        indexed = [f"{c}__idx" for c in text]
-        indexer = StringIndexer(inputCols=text, outputCols=indexed, handleInvalid="keep",
-                                stringOrderType="alphabetAsc").fit(filled)
-        too_many = [c for c, labels in zip(text, indexer.labelsArray) if len(labels) > MAX_TREE_VALUES]
-        if too_many:
-            raise ValueError(f"columns {too_many} have more than {MAX_TREE_VALUES} distinct values; bin them first")
-        return PipelineModel(stages=[indexer, VectorAssembler(inputCols=numeric + indexed,
-                                                              outputCol="features")])
+        return fit_ranks(filled, numeric, text, target)
     if algo == "naive_bayes":
         binner = CategoryBinner(numericCols=numeric, textCols=text).fit(filled)
         return PipelineModel(stages=[binner])
-    return fit_indicators(filled, numeric, text)
+    return fit_indicators(filled, numeric, text, scale)
 
 
 def _fit_algorithm(algo, filled, settings, numeric, text, target, seed):
     if algo == "naive_bayes":
         nb = BinnedNaiveBayes(numericCols=numeric, textCols=text, labelCol=target).fit(filled)
         return [], [nb]
-    prep = fit_preparation(algo, filled, numeric, text)
+    prep = fit_preparation(algo, filled, numeric, text, target, settings.get("prep_auto", "on") == "on")
     # The learners read only the label and the assembled vector.
     prepared = prep.transform(filled).select(target, "features")
     if algo in ("decision_tree", "random_forest"):
-        indexer = prep.stages[0]
-        levels = max([len(labels) + 1 for labels in indexer.labelsArray] or [2])
-        max_bins = max(32, levels)
         impurity = settings.get("tree_impurity_metric", "gini")
         depth = int(settings.get("tree_max_depth", 5))
         if algo == "decision_tree":
             clf = DecisionTreeClassifier(labelCol=target, featuresCol="features", seed=seed,
-                                         impurity=impurity, maxBins=max_bins, maxDepth=depth)
+                                         impurity=impurity, maxDepth=depth)
         else:
             clf = RandomForestClassifier(labelCol=target, featuresCol="features", seed=seed,
                                          numTrees=int(settings.get("forest_num_trees", 20)),
-                                         impurity=impurity, maxBins=max_bins, maxDepth=depth)
+                                         impurity=impurity, maxDepth=depth)
         # Trees cache their own binned copy of the input.
         return list(prep.stages), [clf.fit(prepared)]
     # The linear solvers make a pass per iteration; keep their assembled input cached.

@@ -9,10 +9,8 @@ table's width, and no task ever holds a whole column:
 
 * count, mean, standard deviation, minimum and maximum come from one
   aggregation with map-side partial aggregates;
-* exact quartiles use an approximate sketch to cut each column into ranges of
-  about equal size, count rows per range, and sort only the few ranges that
-  hold the wanted ranks (a value repeated on many rows collapses to one
-  counted row first);
+* exact quartiles count each (column, value) pair, sort the counts over the
+  whole cluster and read only the partitions that hold the wanted ranks;
 * text summaries count each (column, value) pair once per partition before
   the shuffle and reduce per column with a fixed-size buffer.
 """
@@ -22,7 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,8 +65,7 @@ def _basic_stats(df: DataFrame, cols: Sequence[str], extra: Sequence[Column] = (
 
 
 def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None,
-                    exact: bool = True, max_buffered_distinct: int = 1_000_000,
-                    buckets: int = 1000, accuracy: int = 10000) -> DataFrame:
+                    exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """One row per numeric column: count, mean, std, min, p25, p50, p75, max.
 
     ``std`` is the sample standard deviation (NULL below two values). With
@@ -76,13 +73,6 @@ def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None,
     at position ``(count - 1) * q``; otherwise each is a value of the column
     whose rank is within ``count / accuracy`` of ``q * count``. An all-NULL
     column has count 0 and NULL statistics. Names are given in lower case.
-
-    Exact quartiles of a column with at most ``max_buffered_distinct``
-    distinct values (estimated with a 2% sketch in the first pass) come from
-    one aggregation whose buffer maps each distinct value to its count, so its
-    size is bounded by that limit. Columns with more distinct values are cut
-    into ``buckets`` ranges by an approximate sketch and only the ranges that
-    hold the wanted ranks are sorted.
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
     spark = df.sparkSession
@@ -96,31 +86,7 @@ def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None,
     stats = _basic_stats(df, cols, extra)
 
     if exact:
-        counts = {c: int(stats[f"n{i}"]) for i, c in enumerate(cols)}
-        present = [c for c in cols if counts[c]]
-        # A column never has more distinct values than rows; estimate only when that bound is too loose.
-        loose = [c for c in present if counts[c] > max_buffered_distinct]
-        ndv = {}
-        if loose:
-            row = df.agg(*[F.approx_count_distinct(F.col(c), 0.02).alias(f"d{j}")
-                           for j, c in enumerate(loose)]).first()
-            ndv = {c: row[f"d{j}"] for j, c in enumerate(loose)}
-        # Keep a margin over the sketch's error before trusting the bound.
-        small = [c for c in present if c not in ndv or ndv[c] * 1.1 <= max_buffered_distinct]
-        large = [c for c in present if c not in small]
-        quartiles = {c: [None, None, None] for c in cols}
-        if small:
-            # One group per column, so each column's value counts are merged in a task of their own.
-            pairs = df.select(F.explode(F.array(*[
-                F.struct(F.lit(j).alias("col"), F.col(c).cast("double").alias("value"))
-                for j, c in enumerate(small)])).alias("p")).select("p.*")
-            found = (pairs.groupBy("col").agg(F.percentile("value", list(QUARTILES)).alias("q"))
-                     .collect())
-            for r in found:
-                if r["q"] is not None:
-                    quartiles[small[r["col"]]] = list(r["q"])
-        if large:
-            quartiles.update(_ranged_quartiles(df, large, {c: counts[c] for c in large}, buckets, accuracy))
+        quartiles = _exact_quartiles(df, cols)
     else:
         quartiles = {c: (list(stats[f"q{i}"]) if stats[f"q{i}"] is not None else [None] * 3)
                      for i, c in enumerate(cols)}
@@ -133,72 +99,48 @@ def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None,
     return spark.createDataFrame(rows, NUMERIC_PROFILE_SCHEMA)
 
 
-def _ranged_quartiles(df: DataFrame, cols: Sequence[str], counts: dict[str, int],
-                      buckets: int, accuracy: int) -> dict[str, list]:
-    """Exact interpolated quartiles of high-cardinality columns, ranks found range by range."""
-    grid = [i / buckets for i in range(1, buckets)]
-    sketch = df.agg(*[F.percentile_approx(F.col(c).cast("double"), grid, accuracy).alias(f"g{j}")
-                      for j, c in enumerate(cols)]).first()
-    wanted: dict[str, dict[float, tuple[int, int, float]]] = {}
-    splits_array, bucket_cols, in_cols = [], [], []
-    for j, c in enumerate(cols):
-        n = counts[c]
-        positions = {}
-        for q in QUARTILES:
-            pos = (n - 1) * q
-            lo = int(math.floor(pos))
-            positions[q] = (lo, min(lo + 1, n - 1), pos - lo)
-        wanted[c] = positions
-        bounds = sorted({b for b in (sketch[f"g{j}"] or []) if b is not None and not math.isnan(b)})
-        splits_array.append([-math.inf, *bounds, math.inf])
-        in_cols.append(c)
-        bucket_cols.append(f"_bucket_{j}")
-
-    values = df.select([F.col(c).cast("double").alias(f"_v{j}") for j, c in enumerate(in_cols)])
-    bucketed = Bucketizer(splitsArray=splits_array, inputCols=[f"_v{j}" for j in range(len(in_cols))],
-                          outputCols=bucket_cols, handleInvalid="keep").transform(values)
-    long = bucketed.select(F.explode(F.array(*[
-        F.struct(F.lit(j).alias("col"), F.col(f"_v{j}").alias("value"), F.col(bucket_cols[j]).alias("bucket"))
-        for j in range(len(in_cols))])).alias("p")).select("p.*").filter(F.col("value").isNotNull())
-
-    # Rows per range, then the range and local rank of every wanted rank.
-    per_bucket = long.groupBy("col", "bucket").count().collect()
-    sizes: dict[int, list[tuple[float, int]]] = {}
-    for r in per_bucket:
-        sizes.setdefault(r["col"], []).append((r["bucket"], r["count"]))
-    targets = []  # (col, bucket, local rank, global rank)
-    for j, c in enumerate(in_cols):
-        ranks = sorted({r for lo, hi, _ in wanted[c].values() for r in (lo, hi)})
-        start = 0
-        for bucket, size in sorted(sizes.get(j, [])):
-            for r in ranks:
-                if start <= r < start + size:
-                    targets.append((j, float(bucket), r - start, r))
-            start += size
-    if not targets:
-        return {c: [None, None, None] for c in cols}
-
-    target_df = df.sparkSession.createDataFrame(
-        targets, "col int, bucket double, local_rank long, rank long")
-    selected = long.join(F.broadcast(target_df.select("col", "bucket").distinct()), ["col", "bucket"])
-    counted = selected.groupBy("col", "bucket", "value").count()
-    w = Window.partitionBy("col", "bucket").orderBy("value")
-    ranged = (counted.withColumn("upto", F.sum("count").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("from", F.col("upto") - F.col("count")))
-    found = (ranged.join(F.broadcast(target_df), ["col", "bucket"])
-             .filter((F.col("local_rank") >= F.col("from")) & (F.col("local_rank") < F.col("upto")))
-             .select("col", "rank", "value").collect())
+def _exact_quartiles(df: DataFrame, cols: Sequence[str]) -> dict[str, list]:
+    """Interpolated quartiles per column, found in the sorted counts of its distinct values.
+
+    The counts are range-partitioned by column and value, so a column spreads over
+    many tasks; the rows per partition tell which ones hold the wanted ranks.
+    """
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(j).alias("col"), F.col(c).cast("double").alias("value"))
+        for j, c in enumerate(cols)])).alias("p")).select("p.*").filter(F.col("value").isNotNull())
+    counts = (values.groupBy("col", "value").count().repartitionByRange("col", "value")
+              .withColumn("part", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        # A row per partition, and one more where a partition holds the end of a column.
+        sizes = counts.groupBy("col", "part").agg(F.sum("count").alias("n")).orderBy("col", "part").collect()
+        totals = {j: sum(r["n"] for r in sizes if r["col"] == j) for j in range(len(cols))}
+        places = {(j, q): (n - 1) * q for j, n in totals.items() if n for q in QUARTILES}
+        wanted, start = set(), {}
+        for r in sizes:
+            j, first = r["col"], start.get(r["col"], 0)
+            start[j] = first + r["n"]
+            ranks = {int(f(places[j, q])) for q in QUARTILES for f in (math.floor, math.ceil)}
+            wanted |= {(j, r["part"], rank - first, rank) for rank in ranks if first <= rank < start[j]}
+        if not wanted:
+            return {c: [None] * len(QUARTILES) for c in cols}
+        targets = F.broadcast(df.sparkSession.createDataFrame(sorted(wanted), "col int, part int, place long, rank long"))
+        upto = F.sum("count").over(Window.partitionBy("col", "part").orderBy("value"))
+        found = (counts.join(targets.select("col", "part").distinct(), ["col", "part"]).withColumn("upto", upto)
+                 .join(targets, ["col", "part"])
+                 .filter("place < upto AND place >= upto - count").select("col", "rank", "value").collect())
+    finally:
+        counts.unpersist()
     at = {(r["col"], r["rank"]): r["value"] for r in found}
 
-    out = {c: [None, None, None] for c in cols}
-    for j, c in enumerate(in_cols):
-        qs = []
-        for q in QUARTILES:
-            lo, hi, frac = wanted[c][q]
-            v_lo, v_hi = at[(j, lo)], at[(j, hi)]
-            qs.append(v_lo + (v_hi - v_lo) * frac if frac else v_lo)
-        out[c] = qs
-    return out
+    def quartile(j: int, q: float) -> float | None:
+        if not totals[j]:
+            return None
+        low, high = math.floor(places[j, q]), math.ceil(places[j, q])
+        if at[j, low] == at[j, high]:
+            return at[j, low]
+        return (high - places[j, q]) * at[j, low] + (places[j, q] - low) * at[j, high]
+
+    return {c: [quartile(j, q) for q in QUARTILES] for j, c in enumerate(cols)}
 
 
 def categorical_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -261,8 +203,3 @@ def round_profile(profile: DataFrame, places: int = 3) -> DataFrame:
     stats = [c for c in profile.columns if c not in ("column_name", "count")]
     return profile.select("column_name", "count",
                           *[round_half_up(F.col(c), places).alias(c) for c in stats])
-
-
-def table_profile(df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Route every column to the numeric or text summary; also the null report."""
-    return numeric_profile(df), categorical_profile(df), null_report(df)

@@ -28,21 +28,29 @@ def stored(spark: SparkSession, *parts: str) -> str:
     return workspace_path(spark, *parts)
 
 
+def mean_age(df: DataFrame) -> float | None:
+    return learn_means(df, ["age"])["age"]
+
+
+def top_port(df: DataFrame) -> str | None:
+    return learn_modes(df, ["embarked"])["embarked"]
+
+
 def exploration_fills(df: DataFrame) -> tuple[float | None, str | None]:
     """Mean age and most frequent port over all rows, the fills of the exploration view."""
-    return learn_means(df, ["age"])["age"], learn_modes(df, ["embarked"])["embarked"]
+    return mean_age(df), top_port(df)
 
 
-def filled_age(mean_age: float | None) -> Column:
-    return F.coalesce(F.col("age"), F.lit(mean_age).cast("double"))
+def filled_age(age: float | None) -> Column:
+    return F.coalesce(F.col("age"), F.lit(age).cast("double"))
 
 
 def filled_port(mode_port: str | None) -> Column:
     return F.coalesce(F.col("embarked"), F.lit(mode_port).cast("string"))
 
 
-def age_band(mean_age: float | None) -> Column:
-    return bin_numeric(filled_age(mean_age))
+def age_band(age: float | None) -> Column:
+    return bin_numeric(filled_age(age))
 
 
 def cleaned_view(df: DataFrame, fills: tuple[float | None, str | None] | None = None) -> DataFrame:
@@ -50,6 +58,6 @@ def cleaned_view(df: DataFrame, fills: tuple[float | None, str | None] | None =
 
     ``fills`` is (mean age, most frequent port); learned from ``df`` when not given.
     """
-    mean_age, mode_port = fills if fills is not None else exploration_fills(df)
-    return df.select("passenger_id", "survived", "pclass", "sex", age_band(mean_age).alias("age_bin"),
-                     "sibsp", "parch", "fare", filled_port(mode_port).alias("embarked"))
+    age, port = fills if fills is not None else exploration_fills(df)
+    return df.select("passenger_id", "survived", "pclass", "sex", age_band(age).alias("age_bin"),
+                     "sibsp", "parch", "fare", filled_port(port).alias("embarked"))

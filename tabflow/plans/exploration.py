@@ -16,7 +16,7 @@ from pyspark.util import inheritable_thread_target
 from tabflow.operators import checks, crosstab, profile, split
 from tabflow.operators.impute import audit_fill
 from tabflow.plans.common import (age_band, cleaned_view, exploration_fills, filled_age, filled_port,
-                                  new_passengers, passengers, stored)
+                                  mean_age, new_passengers, passengers, stored, top_port)
 from tabflow.schema import PREDICTORS, TEXT_PREDICTORS
 from tabflow.sources.tables import materialize
 
@@ -88,36 +88,31 @@ def unseen_categories(spark: SparkSession, table_dir: str) -> DataFrame:
 def impute_age_mean(spark: SparkSession, table_dir: str) -> DataFrame:
     """All twelve columns, missing ages filled with the mean age of the whole table."""
     df = passengers(spark, table_dir)
-    mean_age, _ = exploration_fills(df)
-    return df.withColumn("age", filled_age(mean_age))
+    return df.withColumn("age", filled_age(mean_age(df)))
 
 
 def impute_port_mode(spark: SparkSession, table_dir: str) -> DataFrame:
     """All twelve columns, missing ports filled with the most frequent port."""
     df = passengers(spark, table_dir)
-    _, mode_port = exploration_fills(df)
-    return df.withColumn("embarked", filled_port(mode_port))
+    return df.withColumn("embarked", filled_port(top_port(df)))
 
 
 def bin_age(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each passenger's ten-year age band, missing ages filled with the mean first."""
     df = passengers(spark, table_dir)
-    mean_age, _ = exploration_fills(df)
-    return df.select("passenger_id", "age", age_band(mean_age).alias("age_bin"))
+    return df.select("passenger_id", "age", age_band(mean_age(df)).alias("age_bin"))
 
 
 def imputation_audit_age(spark: SparkSession, table_dir: str) -> DataFrame:
     """Ids with a missing age, before and after mean filling."""
     df = passengers(spark, table_dir)
-    mean_age, _ = exploration_fills(df)
-    return audit_fill(df, "passenger_id", "age", mean_age, "age_before", "age_after")
+    return audit_fill(df, "passenger_id", "age", mean_age(df), "age_before", "age_after")
 
 
 def imputation_audit_port(spark: SparkSession, table_dir: str) -> DataFrame:
     """Ids with a missing port, before and after mode filling."""
     df = passengers(spark, table_dir)
-    _, mode_port = exploration_fills(df)
-    return audit_fill(df, "passenger_id", "embarked", mode_port, "embarked_before", "embarked_after")
+    return audit_fill(df, "passenger_id", "embarked", top_port(df), "embarked_before", "embarked_after")
 
 
 # ---------------------------------------------------------------------------
@@ -142,14 +137,12 @@ def crosstab_parch(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def crosstab_embarked(spark: SparkSession, table_dir: str) -> DataFrame:
     df = passengers(spark, table_dir)
-    _, mode_port = exploration_fills(df)
-    return crosstab.crosstab(df, filled_port(mode_port), "embarked")
+    return crosstab.crosstab(df, filled_port(top_port(df)), "embarked")
 
 
 def crosstab_age_band(spark: SparkSession, table_dir: str) -> DataFrame:
     df = passengers(spark, table_dir)
-    mean_age, _ = exploration_fills(df)
-    return crosstab.crosstab(df, age_band(mean_age), "age_bin")
+    return crosstab.crosstab(df, age_band(mean_age(df)), "age_bin")
 
 
 def crosstab_pclass_sex(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -168,15 +161,15 @@ def crosstab_deck(spark: SparkSession, table_dir: str) -> DataFrame:
     return crosstab.crosstab(passengers(spark, table_dir), cabin_deck(), "deck")
 
 
-def feature_keys(mean_age, mode_port) -> dict:
+def feature_keys(age, port) -> dict:
     """The exploration features, as the key expressions the crosstabs use."""
     return {
         "pclass": F.col("pclass"),
         "sex": F.col("sex"),
         "sibsp": F.col("sibsp"),
         "parch": F.col("parch"),
-        "embarked": filled_port(mode_port),
-        "age_bin": age_band(mean_age),
+        "embarked": filled_port(port),
+        "age_bin": age_band(age),
         "cls_sex": crosstab.composite_key(F.col("pclass"), F.col("sex")),
     }
 
@@ -184,8 +177,8 @@ def feature_keys(mean_age, mode_port) -> dict:
 def crosstab_all_features(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every feature's crosstab in one long result, computed in a single aggregation."""
     df = passengers(spark, table_dir)
-    mean_age, mode_port = exploration_fills(df)
-    return crosstab.crosstab_long(df, feature_keys(mean_age, mode_port))
+    fills = exploration_fills(df)
+    return crosstab.crosstab_long(df, feature_keys(*fills))
 
 
 # ---------------------------------------------------------------------------
@@ -263,13 +256,13 @@ def explore(df: DataFrame, spark: SparkSession, prefix: str = "explore") -> Data
     view. The fills come from one aggregation and one grouped count; the seven
     stored results are independent and are written concurrently.
     """
-    mean_age, mode_port = exploration_fills(df)
-    cleaned = cleaned_view(df, fills=(mean_age, mode_port))
+    fills = exploration_fills(df)
+    cleaned = cleaned_view(df, fills=fills)
     results = {
         "raw_numeric": lambda: profile.numeric_profile(df),
         "raw_categorical": lambda: profile.categorical_profile(df),
         "raw_nulls": lambda: profile.null_report(df),
-        "crosstabs": lambda: crosstab.crosstab_long(df, feature_keys(mean_age, mode_port)),
+        "crosstabs": lambda: crosstab.crosstab_long(df, feature_keys(*fills)),
         "cleaned_numeric": lambda: profile.numeric_profile(cleaned),
         "cleaned_categorical": lambda: profile.categorical_profile(cleaned),
         "cleaned_nulls": lambda: profile.null_report(cleaned),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -152,7 +153,7 @@ def train_from_settings(spark: SparkSession, table_dir: str) -> DataFrame:
     """One model per name in the settings table, each scoring every distinct test id."""
     rows = labelled_only(passengers(spark, table_dir))
     build = TR.training_rows(build_rows(rows))
-    test = holdout_rows(rows).dropDuplicates([ID_COL]).persist(StorageLevel.MEMORY_AND_DISK)
+    test = _predictor_rows(holdout_rows(rows)).dropDuplicates([ID_COL]).persist(StorageLevel.MEMORY_AND_DISK)
     filler = learn_fills(build)
     filled = filler.transform(build)
 
@@ -175,7 +176,7 @@ def train_from_settings(spark: SparkSession, table_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, table_dir: str) -> DataFrame:
     """Scores of the forest before saving and after loading it back by name, side by side."""
     rows = labelled_only(passengers(spark, table_dir))
-    test = holdout_rows(rows).dropDuplicates([ID_COL]).persist(StorageLevel.MEMORY_AND_DISK)
+    test = _predictor_rows(holdout_rows(rows)).dropDuplicates([ID_COL]).persist(StorageLevel.MEMORY_AND_DISK)
     model = TR.train_model(build_rows(rows), FOREST_SETTINGS, "roundtrip_model")
     path = model_path(spark, "roundtrip_model")
     TR.save_model(model, path)
@@ -219,17 +220,18 @@ def run_concurrently(spark: SparkSession, work, settings: Mapping[str, Mapping[s
 
 
 def evaluate_models(spark: SparkSession, labelled: DataFrame, settings: Mapping[str, Mapping[str, str]],
-                    parallelism: int | None = None) -> DataFrame:
+                    parallelism: int | None = None, matrices: dict[str, DataFrame] | None = None) -> DataFrame:
     """Train every configured model on build rows and measure it on test rows.
 
     Splits are made once; fills are learned once on build rows and shared;
     the models are fitted concurrently (``parallelism`` at a time).
     Each model is saved under its name, its confusion matrix replaces the
     one stored for it, and one accuracy row per model is
-    appended to the accuracy log. Returns the rows appended, best first.
+    appended to the accuracy log. Returns the rows appended, best first;
+    ``matrices``, when given, receives the matrices by model name.
     """
     build = TR.training_rows(build_rows(labelled))
-    test = holdout_rows(labelled).persist(StorageLevel.MEMORY_AND_DISK)
+    test = _predictor_rows(holdout_rows(labelled)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         filler = learn_fills(build)
         filled = filler.transform(build)
@@ -239,6 +241,8 @@ def evaluate_models(spark: SparkSession, labelled: DataFrame, settings: Mapping[
             TR.save_model(model, model_path(spark, name))
             matrix = evaluate.confusion_matrix(_score_keep_actual(model, test))
             stored_matrix = materialize(matrix, stored(spark, *CONFUSION, name))
+            if matrices is not None:
+                matrices[name] = stored_matrix
             return name, s["algo_name"], evaluate.accuracy(stored_matrix), False
 
         results = run_concurrently(spark, one, settings, parallelism)
@@ -250,6 +254,21 @@ def evaluate_models(spark: SparkSession, labelled: DataFrame, settings: Mapping[
     return rows.orderBy(F.col("accuracy").desc_nulls_last(), "model_name")
 
 
+def report_trained_models(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The confusion matrix of every configured model and of the final refit, wide, with totals.
+
+    Trains them all, stores their matrices and logs their accuracies. The refit has seen the
+    test rows, so it is marked ``in_sample``.
+    """
+    labelled, settings = labelled_only(passengers(spark, table_dir)), settings_table(spark, table_dir)
+    matrices: dict[str, DataFrame] = {}
+    evaluate_models(spark, labelled, settings, matrices=matrices)
+    refit(spark, labelled, DEFAULT_CHOICE, settings[DEFAULT_CHOICE], matrices=matrices)
+    reports = [evaluate.confusion_report(matrix).select(F.lit(name).alias("model_name"), F.lit(name not in settings).alias("in_sample"), "*")
+               for name, matrix in sorted(matrices.items())]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def train_evaluate_classifiers(spark: SparkSession, table_dir: str) -> DataFrame:
     """The five configured classifiers ranked by held-out accuracy."""
     labelled = labelled_only(passengers(spark, table_dir))
@@ -257,7 +276,7 @@ def train_evaluate_classifiers(spark: SparkSession, table_dir: str) -> DataFrame
 
 
 def refit(spark: SparkSession, labelled: DataFrame, choice: str, settings: Mapping[str, str],
-          save_as: str | None = None) -> tuple[PipelineModel, DataFrame]:
+          save_as: str | None = None, matrices: dict[str, DataFrame] | None = None) -> tuple[PipelineModel, DataFrame]:
     """Refit ``choice`` and its fills on every labelled row; log its in-sample accuracy.
 
     The model is saved as ``save_as`` (default ``<choice>_full``). The
@@ -269,6 +288,8 @@ def refit(spark: SparkSession, labelled: DataFrame, choice: str, settings: Mappi
     TR.save_model(model, model_path(spark, save_as or name))
     matrix = materialize(evaluate.confusion_matrix(_score_keep_actual(model, holdout_rows(labelled))),
                          stored(spark, *CONFUSION, name))
+    if matrices is not None:
+        matrices[name] = matrix
     row = evaluate.accuracy_rows(spark, [(name, settings["algo_name"], evaluate.accuracy(matrix), True)])
     append_rows(row, stored(spark, *ACCURACY_LOG))
     return model, row

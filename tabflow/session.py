@@ -2,7 +2,7 @@
 
 Jobs never pick a machine-local folder themselves: stored tables, models and
 stream progress go under the workspace (``tabflow.workspace`` or, when unset,
-the SQL warehouse), which on a cluster is shared storage.
+the SQL warehouse), which on a cluster must be set to shared storage.
 """
 
 from __future__ import annotations
@@ -48,7 +48,11 @@ def workspace(spark: SparkSession) -> str:
     """Root folder for stored tables, models and stream progress."""
     root = spark.conf.get(WORKSPACE_KEY, None)
     if not root:
-        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "tabflow")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        unset = warehouse.removeprefix("file:").rstrip("/") == os.path.join(os.getcwd(), "spark-warehouse")
+        if unset and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {WORKSPACE_KEY} to a folder that all executors share")
+        root = os.path.join(warehouse, "tabflow")
     return root.rstrip("/")
 
 

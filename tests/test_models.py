@@ -154,7 +154,7 @@ def wide_rows(spark):
         "CAST(NULL AS double) AS no_number", "concat('v', id % 20000) AS t", "CAST(NULL AS string) AS no_text")
 
 
-@pytest.mark.parametrize("algo", ["logistic_regression", "naive_bayes", "linear_svm"])
+@pytest.mark.parametrize("algo", TR.ALGORITHMS)
 def test_many_values_nan_and_empty_predictors_train(wide_rows, algo):
     settings = {"algo_name": algo, "forest_num_trees": "2", "tree_max_depth": "2"}
     model = TR.train_model(wide_rows, settings, numeric=["x", "no_number"], text=["t", "no_text"], id_col="id", target="y")

@@ -1,4 +1,4 @@
-"""Profiles on hand-made edge cases, and the exact quartile paths against each other."""
+"""Profiles on hand-made edge cases, and exact quartiles against numpy."""
 
 from __future__ import annotations
 
@@ -56,17 +56,14 @@ def test_apostrophe_top_value(spark):
     assert profile.categorical_profile(df).collect()[0]["top"] == "O'Neil"
 
 
-def test_ranged_quartiles_match_buffered(spark):
+def test_quartiles_of_many_values_and_of_a_dominant_one(spark):
     rng = np.random.default_rng(7)
-    values = np.concatenate([rng.normal(50, 20, 20000).round(2), np.full(9000, 7.3125), rng.integers(0, 9, 5000)])
-    rng.shuffle(values)
-    df = spark.createDataFrame([(float(v), int(i)) for i, v in enumerate(values)], "x double, i long").repartition(5)
-    buffered = profile.numeric_profile(df).collect()
-    ranged = profile.numeric_profile(df, max_buffered_distinct=0, buckets=50).collect()
-    assert [tuple(r) for r in buffered] == [tuple(r) for r in ranged]
-    expect = np.quantile(values, [0.25, 0.5, 0.75])
-    x = {r["column_name"]: r for r in ranged}["x"]
-    assert (x["p25"], x["p50"], x["p75"]) == pytest.approx(tuple(expect))
+    many, dominant = rng.normal(50, 20, 30_000), np.where(rng.random(30_000) < 0.7, 7.3125, rng.random(30_000))
+    df = spark.createDataFrame([(float(m), float(d)) for m, d in zip(many, dominant)], "many double, dominant double")
+    rows = {r["column_name"]: r for r in profile.numeric_profile(df.repartition(5)).collect()}
+    for name, values in (("many", many), ("dominant", dominant)):
+        got = rows[name]
+        assert (got["p25"], got["p50"], got["p75"]) == pytest.approx(tuple(np.quantile(values, [0.25, 0.5, 0.75])))
 
 
 def test_approximate_quartiles_stay_within_rank_error(spark):

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tabflow.operators.checks import labelled_only
-from tabflow.operators.split import build_rows
+from tabflow.operators.split import build_rows, holdout_rows
 from tabflow.plans import exploration, modelling
+from tabflow.session import WORKSPACE_KEY, workspace
 
 
 def test_approximate_quartiles_are_close_in_rank(spark, odd_dir):
@@ -32,6 +37,25 @@ def test_preview_rows_come_from_the_table(spark, odd_dir):
     assert rows.count() == 5 and rows.exceptAll(table).count() == 0
 
 
+def test_report_of_every_trained_model(spark, odd_dir):
+    rows = modelling.report_trained_models(spark, odd_dir).collect()
+    tests = holdout_rows(labelled_only(spark.read.parquet(f"{odd_dir}/passengers.parquet"))).count()
+    totals = {r["model_name"]: (r["in_sample"], r["total"]) for r in rows if r["actual"] == "TOTAL"}
+    assert totals == {name: (name == "forest_model_full", tests) for name in (
+        "tree_model", "forest_model", "glm_model", "bayes_model", "svm_model", "forest_model_full")}
+
+
+def test_a_cluster_needs_a_shared_workspace():
+    def session(master, **conf):
+        settings = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse", **conf}
+        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master))
+
+    assert workspace(session("local[4]")).endswith("spark-warehouse/tabflow")
+    assert workspace(session("yarn", **{WORKSPACE_KEY: "hdfs:///shared/"})) == "hdfs:///shared"
+    with pytest.raises(ValueError):
+        workspace(session("yarn"))
+
+
 def test_prepared_features_per_algorithm(spark, odd_dir):
     prepared = modelling.auto_prepare_features(spark, odd_dir)
     build = build_rows(labelled_only(spark.read.parquet(f"{odd_dir}/passengers.parquet"))).count()
