@@ -98,6 +98,19 @@ def test_unknown_algorithm_is_an_error(rows):
         TR.train_model(build_rows(rows), {"algo_name": "magic"})
 
 
+@pytest.mark.parametrize("wrong", [{"tree_depth": "4"}, {"prep_auto": "maybe"}])
+def test_unknown_settings_are_errors(rows, wrong):
+    with pytest.raises(ValueError):
+        TR.train_model(rows, modelling.TREE_SETTINGS | wrong)
+
+
+def test_preparation_off_leaves_numbers_unscaled(spark):
+    rows = spark.createDataFrame([(1.0, 0), (5.0, 1)], "x double, y int")
+    sizes = {scale: [r.features[0] for r in TR.fit_preparation("linear_svm", rows, ["x"], [], "y", scale)
+                     .transform(rows).orderBy("x").collect()] for scale in (True, False)}
+    assert sizes[False] == [1.0, 5.0] and sizes[True] == pytest.approx([-(0.5 ** 0.5), 0.5 ** 0.5])
+
+
 def test_naive_bayes_tie_goes_to_class_zero(spark):
     # Made-up rows: each value is seen equally often with both labels.
     data = [(i, i % 2, 1, "a", 1.0, 0, 0, 1.0, "S") for i in range(8)]
