@@ -2,13 +2,16 @@
 
 A small window network sees two words on either side of a place and predicts the
 word that is masked there. The sum of the log-probabilities of all words, each
-given both its sides, scores a document. The network predicts a class: each of the
-most frequent words of the corpus is one, all others share classes by their hash;
-within a class every distinct word of the corpus is equally likely.
+given both its sides, scores a document. The network predicts a leaf of a binary
+tree by the turns that lead to it: each of the most frequent words of the corpus has
+a leaf of its own, all others share leaves by their hash; within a leaf every word is
+as likely as it is frequent. The number of leaves grows with the root of the corpus.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -16,66 +19,151 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.llm.staging import stage
 from tabflow.llm.words import Words, slices
 
-FREQUENT, SHARED = 95, 32
-#: Class of places before the first and after the last word.
-EDGE = FREQUENT + SHARED
-CLASSES, DIMENSIONS, HIDDEN = EDGE + 1, 16, 32
+#: Shared leaves at least, a power of two; for each there are so many words with their own leaf, and so many listed ones.
+SHARED, OWN, LISTED = 32, 3, 64
+DIMENSIONS, HIDDEN = 16, 32
 SIDES = (-2, -1, 1, 2)
 #: Training masks one word in so many, spread over every document of the corpus.
 MASK_EVERY = 16
 ROUNDS = 3
-SHAPES = ((CLASSES, DIMENSIONS), (len(SIDES) * DIMENSIONS, HIDDEN), (HIDDEN, CLASSES), (CLASSES,))
+#: Words for each leaf that one task trains on, so that the networks sent grow no faster than the corpus.
+WORDS_PER_LEAF = 500
+#: Networks are averaged in parts of so many values.
+PART = 8192
 
 
-def unpack(values: np.ndarray) -> list[np.ndarray]:
-    cuts = np.cumsum([np.prod(s) for s in SHAPES])[:-1]
-    return [part.reshape(shape).astype(np.float32) for part, shape in zip(np.split(values, cuts), SHAPES)]
+class Vocabulary:
+    """Leaves of words. The most frequent words are listed with their counts; the counts of others stay in the table."""
 
+    def __init__(self, counts: DataFrame):
+        levels = sorted(((r.times, r.n) for r in counts.groupBy("times").agg(F.count("*").alias("n")).collect()), reverse=True)
+        self.total = sum(times * n for times, n in levels)
+        self.shared = max(SHARED, 1 << (math.isqrt(self.total) // 4).bit_length())
+        fitting = int(np.searchsorted(np.cumsum([n for _, n in levels]), LISTED * self.shared, "right"))
+        listed = counts.filter(F.col("times") >= (levels[fitting - 1][0] if fitting else self.total + 1)).select("word", "times").toArrow()
+        word, times = (listed.column(c).to_numpy().astype(np.int64) for c in ("word", "times"))
+        own = np.lexsort((word, -times))[:OWN * self.shared]
+        leaf = (word.view(np.uint64) % np.uint64(self.shared)).astype(np.int32)
+        # As unsigned numbers, words leave the same rest whatever their sign, as a power of two divides 2 ** 64.
+        self.sizes = np.zeros(self.shared + len(own), np.int64)
+        for r in counts.groupBy(F.pmod("word", F.lit(self.shared)).alias("leaf")).agg(F.sum("times").alias("times")).collect():
+            self.sizes[r.leaf] = r.times
+        np.subtract.at(self.sizes, leaf[own], times[own])
+        leaf[own] = self.shared + np.arange(len(own))
+        self.sizes[self.shared:] = times[own]
+        order = np.argsort(word.view(np.uint64))
+        self.word, self.leaf, self.times = word.view(np.uint64)[order], leaf[order], times[order]
+
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Leaf of every word, and its count, which is 0 if it is not listed."""
+        shared = (words % np.uint64(self.shared)).astype(np.int32)
+        if not len(self.word):
+            return shared, np.zeros(len(words), np.int64)
+        at = np.minimum(np.searchsorted(self.word, words), len(self.word) - 1)
+        known = self.word[at] == words
+        return np.where(known, self.leaf[at], shared), np.where(known, self.times[at], 0)
+
+
+class Tree:
+    """Huffman's tree over the leaves: the nodes on the way to each, and which turn to take there."""
+
+    def __init__(self, sizes: np.ndarray):
+        heap = [(int(n), leaf) for leaf, n in enumerate(sizes) if n]
+        heapq.heapify(heap)
+        up, turn, odds = np.full(2 * len(sizes), -1), np.zeros(2 * len(sizes), np.float32), []
+        while len(heap) > 1:
+            (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
+            up[[left, right]], turn[right] = len(odds), 1
+            heapq.heappush(heap, (a + b, len(sizes) + len(odds)))
+            odds.append(math.log(b / a))
+        #: Log-odds of the second turn at each node, whatever the words around.
+        self.odds = np.array(odds, np.float32)
+        here = leaf = np.flatnonzero(sizes)
+        way = [(leaf[:0], up[:0], turn[:0])]
+        while len(leaf):
+            on = up[here] >= 0
+            here, leaf = here[on], leaf[on]
+            way.append((leaf, up[here], turn[here]))
+            here = len(sizes) + up[here]
+        leaf, node, turn = map(np.concatenate, zip(*way))
+        order = np.argsort(leaf, kind="stable")
+        self.node, self.turn = node[order].astype(np.int32), turn[order]
+        self.first = np.append(0, np.cumsum(np.bincount(leaf, minlength=len(sizes))))
+
+    def ways(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of all nodes on the way to each leaf: the leaf's place in ``leaves``, the node, and the turn."""
+        first = self.first[leaves]
+        n = self.first[leaves + 1] - first
+        at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+        return np.repeat(np.arange(len(leaves)), n), self.node[at], self.turn[at]
 
-def start_values(seed: int = 3) -> np.ndarray:
-    random = np.random.default_rng(seed)
-    return np.concatenate([random.normal(0, 0.3 if len(s) > 1 else 0, np.prod(s)) for s in SHAPES])
 
+def unpack(values: np.ndarray, leaves: int) -> list[np.ndarray]:
+    """Vectors of the leaves and of the edge of a text, inner weights, and weights of the tree's nodes; copies."""
+    edge, inner = (leaves + 1) * DIMENSIONS, len(SIDES) * DIMENSIONS * HIDDEN
+    return [part.reshape(-1, width).copy() for part, width in zip(
+        np.split(values, [edge, edge + inner]), (DIMENSIONS, HIDDEN, HIDDEN + 1))]
 
-def word_classes(words: Words, frequent: np.ndarray) -> np.ndarray:
-    """Class of every word; ``frequent`` is sorted hashes."""
-    shared = FREQUENT + (words.hash % np.uint64(SHARED)).astype(np.int64)
-    if not len(frequent):
-        return shared
-    at = np.minimum(np.searchsorted(frequent, words.hash), len(frequent) - 1)
-    return np.where(frequent[at] == words.hash, at, shared)
+
+def start_values(leaves: int, tree: Tree, seed: int = 3) -> np.ndarray:
+    """A network that predicts every word by its frequency alone."""
+    random = np.random.default_rng(seed)
+    nodes = np.zeros((len(tree.odds), HIDDEN + 1), np.float32)
+    nodes[:, -1] = tree.odds
+    drawn = random.normal(0, 0.3, (leaves + 1 + len(SIDES) * HIDDEN) * DIMENSIONS)
+    return np.concatenate([drawn.astype(np.float32), nodes.ravel()])
 
 
-def both_sides(classes: np.ndarray, text: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Classes of the words around each place, given every word's text; those beyond the text count as edges."""
+def both_sides(leaves: np.ndarray, text: np.ndarray, at: np.ndarray, edge: int) -> np.ndarray:
+    """Leaves of the words around each place, given every word's text; those beyond the text count as edges."""
     sides = at[:, None] + np.array(SIDES)
     inside = np.clip(sides, 0, max(0, len(text) - 1))
-    return np.where((sides == inside) & (text[inside] == text[at][:, None]), classes[inside], EDGE)
+    return np.where((sides == inside) & (text[inside] == text[at][:, None]), leaves[inside], edge)
 
 
-def forward(model: list[np.ndarray], sides: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    vectors, inner, outer, bias = model
+def forward(model: list[np.ndarray], sides: np.ndarray, owner: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    vectors, inner, nodes = model
     seen = vectors[sides].reshape(len(sides), -1)
-    hidden = np.tanh(seen @ inner)
-    logits = hidden @ outer + bias
-    logits -= logits.max(1, keepdims=True)
-    return seen, hidden, logits - np.log(np.exp(logits).sum(1, keepdims=True))
-
-
-def learn(model: list[np.ndarray], sides: np.ndarray, target: np.ndarray, past: list[np.ndarray], rate: float = 0.05) -> None:
-    """One Adagrad step on the cross-entropy of the masked words."""
-    seen, hidden, logs = forward(model, sides)
-    error = np.exp(logs)
-    error[np.arange(len(target)), target] -= 1
-    error /= len(target)
-    back = (error @ model[2].T) * (1 - hidden * hidden)
-    to_vectors = np.zeros_like(model[0])
-    np.add.at(to_vectors, sides.ravel(), (back @ model[1].T).reshape(-1, DIMENSIONS))
-    for values, sums, step in zip(model, past, (to_vectors, seen.T @ back, hidden.T @ error, error.sum(0))):
-        sums += step * step
-        values -= rate * step / np.sqrt(sums)
+    hidden = np.ones((len(sides), HIDDEN + 1), np.float32)
+    np.tanh(seen @ inner, out=hidden[:, :-1])
+    return seen, hidden, np.einsum("ij,ij->i", hidden[owner], nodes[node])
+
+
+def adjust(values: np.ndarray, past: np.ndarray, rows: np.ndarray, slopes: np.ndarray, rate: float) -> None:
+    """One Adagrad step on the named rows, which may repeat."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    step, rows = np.add.reduceat(slopes[order], first, axis=0), rows[first]
+    past[rows] += step * step
+    values[rows] -= rate * step / np.sqrt(past[rows])
+
+
+def learn(model: list[np.ndarray], sides: np.ndarray, ways: tuple[np.ndarray, np.ndarray, np.ndarray], past: list[np.ndarray],
+          rate: float = 0.05) -> None:
+    """One step on the cross-entropy of the turns to the masked words."""
+    owner, node, turn = ways
+    if not len(node):
+        return
+    seen, hidden, logits = forward(model, sides, owner, node)
+    error = (1 / (1 + np.exp(-np.clip(logits, -60, 60))) - turn)[:, None]
+    # Every word has a way of at least one node, and they stand in the order of the words.
+    back = np.add.reduceat(error * model[2][node, :-1], np.flatnonzero(np.append(True, owner[1:] != owner[:-1])), axis=0)
+    back *= 1 - hidden[:, :-1] ** 2
+    adjust(model[2], past[2], node, error * hidden[owner], rate)
+    to_vectors = (back @ model[1].T).reshape(-1, DIMENSIONS)
+    adjust(model[1], past[1], np.arange(len(model[1])), seen.T @ back, rate)
+    adjust(model[0], past[0], sides.ravel(), to_vectors, rate)
+
+
+def mean_network(parts: pa.Table) -> pa.Table:
+    """The mean of one part of all networks, weighted by their masked words."""
+    masked = parts.column("masked").to_numpy()
+    mean = sum(n * np.frombuffer(v.as_buffer(), np.float32) for n, v in zip(masked / masked.sum(), parts.column("network")))
+    return pa.table({"part": parts.column("part")[:1], "network": pa.array([mean.astype(np.float32).tobytes()], pa.binary())})
 
 
 def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -89,57 +177,82 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     of its own documents; the networks are then averaged, weighted by their words.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    kind = docs.schema[id_column].dataType.simpleString()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             word, times = np.unique(Words(part.column("text"), fold_case=True).hash, return_counts=True)
             yield pa.record_batch({"word": word.view(np.int64), "times": times})
 
-    counts = texts.select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times")).persist()
-    frequent = np.sort(np.array([r.word for r in counts.orderBy(F.desc("times"), "word").limit(FREQUENT).collect()], np.int64).view(np.uint64))
-    # As unsigned numbers, words of a class leave the same rest whatever their sign; 32 divides 2 ** 64.
-    sizes = np.ones(CLASSES)
-    for shared, n in counts.groupBy(F.pmod("word", F.lit(SHARED))).count().collect():
-        sizes[FREQUENT + shared] = max(1, n - int((frequent % np.uint64(SHARED) == shared).sum()))
-    counts.unpersist()
-    values = start_values()
+    counts = stage(texts.select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times")), "words")
+    vocabulary = Vocabulary(counts)
+    tree, edge = Tree(vocabulary.sizes), len(vocabulary.sizes)
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Leaves of all words as 32-bit numbers, the log of the listed words' shares in their leaves, and the other words."""
+        sizes = np.log(np.maximum(1, vocabulary.sizes))
+        for part in slices(batches):
+            words = Words(part.column("text"), fold_case=True)
+            leaves, times = vocabulary.find(words.hash)
+            text = np.repeat(np.arange(part.num_rows), words.counts())
+            share = np.bincount(text, np.log(np.maximum(1, times)) - sizes[leaves], minlength=part.num_rows)
+            first, other = words.first.astype(np.int32), times == 0
+            others = np.append(0, np.cumsum(np.bincount(text[other], minlength=part.num_rows))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                part.column("id"), pa.array(share),
+                pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(first * np.int32(4)), pa.py_buffer(leaves.astype(np.int32))]),
+                pa.ListArray.from_arrays(pa.array(others), pa.array(words.hash[other].view(np.int64)))], ["id", "share", "leaves", "others"])
+
+    encoded = stage(texts.mapInArrow(encode, f"id {kind}, share double, leaves binary, others array<long>")
+                    .withColumn("row", F.monotonically_increasing_id()), "leaves")
+    # Whole numbers add up to the same sum in any order, so that equal texts get equal scores.
+    others = (encoded.select("row", F.explode("others").alias("word")).join(counts, "word").groupBy("row")
+              .agg((F.sum(F.round(F.log("times") * 2.0 ** 32).cast("long")) / 2.0 ** 32).alias("others")))
+
+    def read(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Leaf and text of every word."""
+        leaves = [np.frombuffer(x.as_buffer(), np.int32) for x in part.column("leaves")]
+        return np.concatenate(leaves), np.repeat(np.arange(len(leaves)), [len(x) for x in leaves])
 
+    values = start_values(edge, tree)
+    tasks = max(1, vocabulary.total // (WORDS_PER_LEAF * max(1, edge)))
     for turn in range(ROUNDS):
         def train(batches: Iterable[pa.RecordBatch], start=values, turn=turn) -> Iterator[pa.RecordBatch]:
-            model, masked = unpack(start), 0
-            past = [np.full(x.shape, 1e-6, np.float32) for x in model]
-            for part in slices(batches, max_bytes=500_000):
-                words = Words(part.column("text"), fold_case=True)
-                classes, text = word_classes(words, frequent), np.repeat(np.arange(part.num_rows), words.counts())
-                at = np.arange(turn, len(classes), MASK_EVERY)
-                for some in np.array_split(np.random.default_rng(turn).permutation(at), max(1, len(at) // 256)):
+            model, masked = unpack(start, edge), 0
+            past = [np.ones_like(x) for x in model]
+            for part in slices(batches, "leaves"):
+                leaves, text = read(part)
+                at = np.arange(turn, len(leaves), MASK_EVERY)
+                for some in np.array_split(np.random.default_rng(turn).permutation(at), max(1, len(at) // 1024)):
                     if len(some):
-                        learn(model, both_sides(classes, text, some), classes[some], past)
+                        learn(model, both_sides(leaves, text, some, edge), tree.ways(leaves[some]), past)
                 masked += len(at)
             if masked:
-                yield pa.record_batch({"masked": [masked], "network": [np.concatenate([x.ravel() for x in model]).astype(np.float64)]})
+                network = np.concatenate([x.ravel() for x in model])
+                for part, low in enumerate(range(0, len(network), PART)):
+                    yield pa.record_batch({"part": pa.array([part], pa.int32()), "masked": [masked], "network": [network[low:low + PART].tobytes()]})
 
-        networks = texts.select("text").mapInArrow(train, "masked long, network array<double>")
-        mean = (networks.select("masked", F.posexplode("network").alias("place", "value")).groupBy("place")
-                .agg((F.sum(F.col("masked") * F.col("value")) / F.sum("masked")).alias("value")).orderBy("place").collect())
-        values = np.array([r.value for r in mean]) if mean else values
+        mean = (encoded.select("leaves").coalesce(tasks).mapInArrow(train, "part int, masked long, network binary")
+                .groupBy("part").applyInArrow(mean_network, "part int, network binary").toArrow().sort_by("part"))
+        if len(mean):
+            values = np.frombuffer(b"".join(mean.column("network").to_pylist()), np.float32)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = unpack(values)
-        for part in slices(batches, max_bytes=500_000):
-            words = Words(part.column("text"), fold_case=True)
-            classes, logs = word_classes(words, frequent), np.zeros(len(words.hash))
-            text = np.repeat(np.arange(part.num_rows), words.counts())
-            for low in range(0, len(classes), 4096):
-                at = np.arange(low, min(low + 4096, len(classes)))
-                logs[at] = forward(model, both_sides(classes, text, at))[2][np.arange(len(at)), classes[at]]
-            logs -= np.log(sizes[classes])
-            n = words.counts()
-            total = np.bincount(text, logs, minlength=len(n))
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(n, pa.int64()), pa.array(total)], ["id", "n_words", "log_likelihood"])
+        model = unpack(values, edge)
+        for part in slices(batches, "leaves"):
+            leaves, text = read(part)
+            logs = np.zeros(len(leaves))
+            for low in range(0, len(leaves), 2048):
+                at = np.arange(low, min(low + 2048, len(leaves)))
+                owner, node, turn = tree.ways(leaves[at])
+                logits = forward(model, both_sides(leaves, text, at, edge), owner, node)[2]
+                logs[at] = -np.bincount(owner, np.log1p(np.exp(np.minimum(80, np.where(turn, -logits, logits)))), minlength=len(at))
+            n = np.bincount(text, minlength=part.num_rows)
+            total = np.bincount(text, logs, minlength=part.num_rows) + part.column("share").to_numpy()
+            yield pa.RecordBatch.from_arrays([part.column("row"), part.column("id"), pa.array(n), pa.array(total)], ["row", "id", "n_words", "known"])
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    return texts.mapInArrow(score, f"id {kind}, n_words long, log_likelihood double").select(
+    scored = encoded.select("row", "id", "share", "leaves").mapInArrow(score, f"row long, id {kind}, n_words long, known double")
+    return scored.join(others, "row", "left").withColumn("log_likelihood", F.col("known") + F.coalesce("others", F.lit(0.0))).select(
         F.col("id").alias(id_column), "n_words", "log_likelihood", F.try_divide("log_likelihood", "n_words").alias("per_word"))
 
 

@@ -136,6 +136,18 @@ def test_pseudo_likelihood_prefers_ordered_text(spark):
     assert got[0].per_word > got[60].per_word and got[61].log_likelihood == 0 and got[61].per_word is None
 
 
+def test_pseudo_likelihood_knows_how_frequent_each_word_is(spark):
+    # Made-up texts: every tenth word of the last 20 is a typing error that occurs once.
+    texts = [prose(i, 300) for i in range(60)]
+    texts += [" ".join(f"typo{i}x{k}" if k % 10 == 0 else w for k, w in enumerate(words(prose(i, 300)))) for i in range(20)]
+    texts += [prose(0, 300), *sorted({w for t in texts for w in words(t)})]
+    got = {r.doc_id: r for r in pseudo_likelihood.score_documents(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert all(got[i].log_likelihood - got[60 + i].log_likelihood > 30 * 2 for i in range(20))
+    assert got[0].log_likelihood == got[80].log_likelihood
+    # Alone in its text, every word has the same surroundings, so the probabilities of all words add up to 1.
+    assert sum(np.exp(got[i].log_likelihood) for i in range(81, len(texts))) == pytest.approx(1, abs=1e-3)
+
+
 def test_tool_calls(spark):
     # Made-up calls: a chain, a cycle and faulty arguments.
     calls = spark.createDataFrame([(1, "b", "a", "t", '{"n":"x"}'), (1, "a", None, "t", '{"s":"q\\"","n":2}'),
