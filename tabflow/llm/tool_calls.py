@@ -46,20 +46,22 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     ``answered``, ``problems`` and ``json``, whose keys are sorted. Ordered by these, the lines of a
     conversation are its calls in an order in which they can run. ``problems`` names missing,
     unknown and mistyped arguments, unreadable JSON and unknown tools; it is empty for a valid call.
+    Arguments keep their JSON types, and numbers up to 38 digits; unreadable ones are written as a string.
     """
     rules = schemas.groupBy("tool").agg(F.collect_set(F.struct("parameter", "type", "required")).alias("rules"))
     answers = results.groupBy("conv_id", "call_id").agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
     linked = (order_calls(calls.select("conv_id", "call_id", "after", "tool", "arguments"))
               .join(answers, ["conv_id", "call_id"], "left").join(rules, "tool", "left")
-              .withColumn("given", F.from_json("arguments", "map<string,string>"))
+              .withColumn("parsed", F.try_parse_json("arguments"))
+              .withColumn("given", F.expr("try_cast(parsed AS map<string,variant>)"))
               .withColumn("types", F.map_from_entries(F.transform("rules", lambda r: F.struct(r["parameter"], r["type"])))))
     given, types = F.col("given"), F.col("types")
 
-    def fits(name: Column, value: Column) -> Column:
-        kind = types[name]
-        return (F.when(kind == "integer", value.try_cast("long").isNotNull() & value.rlike(r"^-?\d+$"))
-                .when(kind == "number", value.try_cast("double").isNotNull()).when(kind == "boolean", value.isin("true", "false"))
-                .otherwise(value.isNotNull()))
+    def fits(name: Column) -> Column:
+        kind, found = types[name], F.schema_of_variant(given[name])
+        whole = (found == "BIGINT") | found.rlike(r"^DECIMAL\(\d+,0\)$")
+        return (F.when(kind == "integer", whole).when(kind == "number", whole | found.rlike("^(DECIMAL|DOUBLE)"))
+                .when(kind == "boolean", found == "BOOLEAN").otherwise(found == "STRING"))
 
     names = F.array_sort(F.map_keys(given))
     problems = F.when(F.col("rules").isNull(), F.array(F.lit("unknown tool"))).when(
@@ -67,12 +69,11 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
             F.transform(F.filter("rules", lambda r: r["required"] & ~F.array_contains(names, r["parameter"])),
                         lambda r: F.concat(F.lit("missing "), r["parameter"])),
             F.transform(F.filter(names, lambda n: types[n].isNull()), lambda n: F.concat(F.lit("unknown "), n)),
-            F.transform(F.filter(names, lambda n: types[n].isNotNull() & ~F.coalesce(fits(n, given[n]), F.lit(False))),
+            F.transform(F.filter(names, lambda n: types[n].isNotNull() & ~F.coalesce(fits(n), F.lit(False))),
                         lambda n: F.concat(F.lit("mistyped "), n)))))
-    plain = lambda n: types[n].isin("integer", "number", "boolean") & fits(n, given[n])
-    arguments = F.concat(F.lit("{"), F.array_join(F.transform(names, lambda n: F.concat(
-        quoted(n), F.lit(":"), F.when(plain(n), given[n]).otherwise(quoted(given[n])))), ","), F.lit("}"))
-    line = F.concat(F.lit('{"arguments":'), F.coalesce(arguments, F.lit("null")), F.lit(',"call_id":'), quoted(F.col("call_id")),
+    # Variants keep the keys of objects sorted, at every depth.
+    arguments = F.when(given.isNotNull(), F.to_json("parsed")).otherwise(quoted(F.col("arguments")))
+    line = F.concat(F.lit('{"arguments":'), arguments, F.lit(',"call_id":'), quoted(F.col("call_id")),
                     F.lit(',"name":'), quoted(F.col("tool")), F.lit(',"result":'), quoted(F.col("content")), F.lit("}"))
     return linked.select("conv_id", "step", "call_id", F.coalesce("answered", F.lit(False)).alias("answered"),
                          problems.alias("problems"), line.alias("json"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import re
@@ -162,6 +163,23 @@ def test_tool_calls(spark):
     assert got[1, "b"].problems == ["mistyped n"] and got[2, "q"].problems == ["unknown tool"] and not got[1, "a"].problems
 
 
+def test_tool_calls_keep_json_types(spark):
+    # Made-up arguments, right and wrong for their schema.
+    given = {'{"s":"5","n":5,"f":0.5,"b":true}': [], '{"n":"5"}': ["mistyped n"], '{"n":5.5}': ["mistyped n"], '{"s":5}': ["mistyped s"],
+             '{"s":{"z":[1,"x"],"a":null}}': ["mistyped s"], '{"b":"true","f":"1"}': ["mistyped b", "mistyped f"], '{"f":2}': [],
+             '{"s":null}': ["mistyped s"], "{}": [], '["n"]': ["unreadable arguments"], '{"n":': ["unreadable arguments"]}
+    calls = spark.createDataFrame([(1, str(i), None, "t", a) for i, a in enumerate(given)],
+                                  "conv_id long, call_id string, after string, tool string, arguments string")
+    results = spark.createDataFrame([], "conv_id long, call_id string, content string")
+    schemas = spark.createDataFrame([("t", n, kind, False) for n, kind in zip("snfb", ("string", "integer", "number", "boolean"))],
+                                    "tool string, parameter string, type string, required boolean")
+    got = {int(r.call_id): r for r in tool_calls.link_tool_calls(calls, results, schemas).collect()}
+    for i, (arguments, problems) in enumerate(given.items()):
+        want = arguments if problems == ["unreadable arguments"] else json.loads(arguments)
+        assert got[i].problems == problems
+        assert f'"arguments":{json.dumps(want, sort_keys=True, separators=(",", ":"))},' in got[i].json
+
+
 @pytest.mark.parametrize("job", [exact_dedup.mark_copies, sharding.assign_shards, near_dedup.near_copies,
                                  repeated_passages.cut_repeats, packing.pack_documents, pseudo_likelihood.score_documents])
 def test_empty_table(spark, job):
