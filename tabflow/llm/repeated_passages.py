@@ -1,12 +1,11 @@
-"""Removal of passages that repeat from earlier documents, by parsing documents relative to indexed blocks.
+"""Removal of passages that repeat from earlier documents, by looking up blocks and their surroundings.
 
 Every window of words holds one reference block: its 15-word run with the
 smallest hash, so equal windows hold equal blocks wherever they stand. All blocks
 of all documents are indexed by their hash, together with the words around them.
-A document is factored against that index: where the whole surroundings of a
-block occur in an earlier document, all windows there are part of a repeated
-factor. Where only the block itself does, a factor ends nearby, and the windows
-at that boundary are looked up one by one.
+Where the whole surroundings of a block occur in an earlier document, all windows
+there are repeated. Where only the block itself does, the repeated text ends
+nearby, and the windows there are looked up one by one.
 """
 
 from __future__ import annotations
@@ -85,7 +84,7 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     known = seen.join(boundary.withColumn("boundary", F.lit(True)), "block", "left").filter("times > 1 OR boundary")
     found = stage(blocks.join(known, ["block", "around"]).select(
         "id", "print", "low", "high", "boundary", (F.col("id") > F.col("first_id")).alias("repeated"))
-        .filter("repeated OR boundary"), "factors")
+        .filter("repeated OR boundary"), "found")
     span = F.struct("low", "high")
     asked = found.filter("NOT repeated").groupBy("id", "print").agg(F.collect_list(span).alias("spans"))
 
