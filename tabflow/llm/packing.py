@@ -17,15 +17,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.llm.near_dedup import near_duplicates
+from tabflow.llm.staging import stage
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Documents are packed in random lots of about this size, each by one task.
 LOT = 4000
 
 
 def best_fit(items: Iterable[tuple[int, int, int]], room: int, per_source: int) -> list[int]:
-    """The sequence of each item (size, source bit or 0, copies bit or 0), taken in the given order.
+    """The sequence of each item (size, source bit or 0, copies bits or 0), taken in the given order.
 
-    A sequence never holds two items with the same copies bit, nor more than
+    A sequence never holds two items that share a copies bit, nor more than
     ``per_source`` items with the same source bit.
     """
     left: list[tuple[int, int]] = []
@@ -66,16 +69,17 @@ def pack_documents(docs: DataFrame, room: int = 2048, per_source: int = 2, id_co
     Returns one row for each piece: ``sequence``, ``place`` (its position there, from
     0), the document's id, ``piece`` (from 0), ``n_words`` and ``text``. Documents of
     more than ``room`` words are cut between words into pieces; only the last one
-    shares a sequence. No sequence holds two documents that are equal in
-    ``copies_column`` (by default: in their text without white space), nor more than
+    shares a sequence. No sequence holds two documents that are equal in their text
+    without white space or in ``copies_column``, if there is one, nor more than
     ``per_source`` of one source; null sources and null groups don't conflict. Null
     and empty texts are placed as pieces without words. Other columns are left out.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    group = F.col(copies_column) if copies_column else F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")
-    copies = F.when(group.isNotNull(), F.xxhash64(group))
+    copies = F.xxhash64(F.regexp_replace(text, r"[\x20\x09-\x0D]+", ""))
+    # As text, a group is the same to pandas whether or not others are null.
+    group = F.col(copies_column).cast("string") if copies_column else F.lit(None).cast("string")
     rows = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.col(source_column).cast("string").alias("source"),
-                       copies.alias("copies"))
+                       copies.alias("copies"), group.alias("group"))
     lots = max(1, -(-docs.count() // LOT))
     kind = docs.schema[id_column].dataType.simpleString()
 
@@ -84,9 +88,10 @@ def pack_documents(docs: DataFrame, room: int = 2048, per_source: int = 2, id_co
         pieces = [(row, i, n, piece) for row, text in enumerate(lot.text) for i, (piece, n) in enumerate(cut_text(text, room))]
         pieces.sort(key=lambda p: (-p[2], p[0], p[1]))
         source = {s: 1 << i for i, s in enumerate(lot.source.dropna().unique())}
-        times = lot.copies.value_counts()
-        copy = {c: 1 << i for i, c in enumerate(times.index[times > 1])}
-        bits = [(source.get(s, 0), copy.get(c, 0)) for s, c in zip(lot.source, lot.copies)]
+        shared = [(kind, c) for kind in ("copies", "group") for c, n in lot[kind].value_counts().items() if n > 1]
+        copy = {key: 1 << i for i, key in enumerate(shared)}
+        bits = [(source.get(s, 0), copy.get(("copies", c), 0) | copy.get(("group", g), 0))
+                for s, c, g in zip(lot.source, lot.copies, lot.group)]
         # Full pieces fill a sequence alone, whatever they conflict with.
         chosen = best_fit([(n, *bits[row]) for row, _, n, _ in pieces], room, per_source)
         out = pd.DataFrame({"sequence": chosen, "id": lot.id.to_numpy()[[p[0] for p in pieces]], "piece": [p[1] for p in pieces],
@@ -101,5 +106,7 @@ def pack_documents(docs: DataFrame, room: int = 2048, per_source: int = 2, id_co
 
 
 def packed_documents(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The corpus as training sequences of up to 2,048 words."""
-    return pack_documents(spark.read.parquet(f"{table_dir}/documents.parquet"))
+    """The corpus as training sequences of up to 2,048 words, none with two near copies."""
+    docs = spark.read.parquet(f"{table_dir}/documents.parquet")
+    groups = stage(near_duplicates(spark, table_dir).groupBy("doc_id").agg(F.min("component_id").alias("copies_of")), "groups")
+    return pack_documents(docs.select("doc_id", "text", "source").join(groups, "doc_id", "left"), copies_column="copies_of")

@@ -102,6 +102,16 @@ def test_packing_keeps_all_text_and_all_rules(docs, rows):
         assert all(sum(source[r.doc_id] == s for r in held) <= 2 for s in ("s0", "s1"))
 
 
+def test_packing_parts_near_copies(spark, scratch):
+    # Made-up documents: groups of four that differ in their last word, and two copies but for white space.
+    texts = [f"{prose(i // 4, 100)} end{i}" for i in range(40)] + ["some words", "somewords"]
+    table_dir = f"{scratch}/near-copies"
+    spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, source string").write.parquet(
+        f"{table_dir}/documents.parquet")
+    held = [(r.sequence, r.doc_id // 4) for r in packing.packed_documents(spark, table_dir).collect()]
+    assert len(held) == len(set(held)) == 42
+
+
 def test_pieces_equal_the_library_and_cover_the_text(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=path)
