@@ -26,8 +26,7 @@ from tabflow.llm.words import Words, slices
 SHARED, OWN, LISTED = 32, 3, 64
 DIMENSIONS, HIDDEN = 16, 32
 SIDES = (-2, -1, 1, 2)
-#: Training masks one word in so many, spread over every document of the corpus.
-MASK_EVERY = 16
+#: Each round masks one word in so many, beginning one word later than the round before, so that all words are masked once.
 ROUNDS = 3
 #: Words for each leaf that one task trains on, so that the networks sent grow no faster than the corpus.
 WORDS_PER_LEAF = 500
@@ -117,6 +116,11 @@ def start_values(leaves: int, tree: Tree, seed: int = 3) -> np.ndarray:
     return np.concatenate([drawn.astype(np.float32), nodes.ravel()])
 
 
+def masked_places(n_words: int, turn: int) -> np.ndarray:
+    """Places of the words that a round masks."""
+    return np.arange(turn, n_words, ROUNDS)
+
+
 def both_sides(leaves: np.ndarray, text: np.ndarray, at: np.ndarray, edge: int) -> np.ndarray:
     """Leaves of the words around each place, given every word's text; those beyond the text count as edges."""
     sides = at[:, None] + np.array(SIDES)
@@ -222,7 +226,7 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
             past = [np.ones_like(x) for x in model]
             for part in slices(batches, "leaves"):
                 leaves, text = read(part)
-                at = np.arange(turn, len(leaves), MASK_EVERY)
+                at = masked_places(len(leaves), turn)
                 for some in np.array_split(np.random.default_rng(turn).permutation(at), max(1, len(at) // 1024)):
                     if len(some):
                         learn(model, both_sides(leaves, text, some, edge), tree.ways(leaves[some]), past)

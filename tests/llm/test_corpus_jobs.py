@@ -159,6 +159,11 @@ def test_pseudo_likelihood_knows_how_frequent_each_word_is(spark):
     assert sum(np.exp(got[i].log_likelihood) for i in range(81, len(texts))) == pytest.approx(1, abs=1e-3)
 
 
+def test_training_masks_every_word_once():
+    places = [pseudo_likelihood.masked_places(50, turn) for turn in range(pseudo_likelihood.ROUNDS)]
+    assert sorted(np.concatenate(places)) == list(range(50))
+
+
 def test_tool_calls(spark):
     # Made-up calls: a chain, a cycle and faulty arguments.
     calls = spark.createDataFrame([(1, "b", "a", "t", '{"n":"x"}'), (1, "a", None, "t", '{"s":"q\\"","n":2}'),
