@@ -242,9 +242,9 @@ def save_model(model: PipelineModel, path: str) -> None:
     publish_version(SparkSession.active(), path, version)
 
 
-def load_model(path: str) -> PipelineModel:
-    """The model saved last under the name ``path``."""
-    return PipelineModel.load(f"{path}/models/{current_version(SparkSession.active(), path)}")
+def load_model(path: str, version: str | None = None) -> PipelineModel:
+    """The model saved last under the name ``path``, or an earlier ``version`` of it."""
+    return PipelineModel.load(f"{path}/models/{version or current_version(SparkSession.active(), path)}")
 
 
 def predict(model: PipelineModel, rows: DataFrame, id_col: str = ID_COL) -> DataFrame:

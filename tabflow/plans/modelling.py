@@ -8,6 +8,8 @@ final model, which is refit with its fills on every labelled row.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -26,7 +28,7 @@ from tabflow.operators.checks import labelled_only
 from tabflow.operators.split import build_rows, holdout_rows
 from tabflow.plans.common import new_passengers, passengers, read_input, stored
 from tabflow.schema import ID_COL, NUMERIC_PREDICTORS, PREDICTORS, TARGET_COL, TEXT_PREDICTORS
-from tabflow.sources.tables import append_rows, export_csv, materialize
+from tabflow.sources.tables import append_rows, export_csv, fingerprint, materialize
 
 # The five configured classifiers, as the settings table describes them.
 TREE_SETTINGS = {"algo_name": "decision_tree", "prep_auto": "on", "tree_impurity_metric": "entropy",
@@ -38,6 +40,8 @@ SVM_SETTINGS = {"algo_name": "linear_svm", "prep_auto": "on"}
 
 DEFAULT_CHOICE = "forest_model"
 ACCURACY_LOG = ("tables", "accuracy_log")
+#: The log has, beside each accuracy, the name of the tables that it was measured for.
+LOG_SCHEMA = f"{evaluate.ACCURACY_SCHEMA}, tables string"
 CONFUSION = ("tables", "confusion_matrix")
 BATCH_SCORES = ("tables", "batch_scores")
 COVERAGE = ("tables", "prediction_coverage")
@@ -48,6 +52,21 @@ def model_path(spark: SparkSession, name: str) -> str:
     return stored(spark, "models", name)
 
 
+def tables_name(labelled: DataFrame, settings: Mapping[str, Mapping[str, str]]) -> str:
+    """A name for what models are trained on: it changes with the labelled rows and with the settings."""
+    configured = hashlib.sha256(json.dumps(settings, sort_keys=True).encode()).hexdigest()
+    return f"{fingerprint(_predictor_rows(labelled))}-{configured[:8]}"
+
+
+def final_model_path(spark: SparkSession, tables: str) -> str:
+    """Where the final model for these tables is saved; models of other tables have places of their own."""
+    return model_path(spark, f"final_model/{tables}")
+
+
+def log_accuracies(spark: SparkSession, rows: DataFrame, tables: str) -> None:
+    append_rows(rows.withColumn("tables", F.lit(tables)), stored(spark, *ACCURACY_LOG))
+
+
 def settings_table(spark: SparkSession, table_dir: str) -> dict[str, dict[str, str]]:
     return TR.settings_by_model(read_input(spark, table_dir, "model_settings"))
 
@@ -220,16 +239,18 @@ def run_concurrently(spark: SparkSession, work, settings: Mapping[str, Mapping[s
 
 
 def evaluate_models(spark: SparkSession, labelled: DataFrame, settings: Mapping[str, Mapping[str, str]],
-                    parallelism: int | None = None, matrices: dict[str, DataFrame] | None = None) -> DataFrame:
+                    parallelism: int | None = None, matrices: dict[str, DataFrame] | None = None,
+                    tables: str | None = None) -> DataFrame:
     """Train every configured model on build rows and measure it on test rows.
 
     Splits are made once; fills are learned once on build rows and shared;
     the models are fitted concurrently (``parallelism`` at a time).
     Each model is saved under its name, its confusion matrix replaces the
     one stored for it, and one accuracy row per model is
-    appended to the accuracy log. Returns the rows appended, best first;
-    ``matrices``, when given, receives the matrices by model name.
+    appended to the accuracy log under the name ``tables`` (see :func:`tables_name`).
+    Returns the rows appended, best first; ``matrices``, when given, receives the matrices by model name.
     """
+    tables = tables or tables_name(labelled, settings)
     build = TR.training_rows(build_rows(labelled))
     test = _predictor_rows(holdout_rows(labelled)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -250,7 +271,7 @@ def evaluate_models(spark: SparkSession, labelled: DataFrame, settings: Mapping[
         build.unpersist()
         test.unpersist()
     rows = evaluate.accuracy_rows(spark, results)
-    append_rows(rows, stored(spark, *ACCURACY_LOG))
+    log_accuracies(spark, rows, tables)
     return rows.orderBy(F.col("accuracy").desc_nulls_last(), "model_name")
 
 
@@ -262,8 +283,9 @@ def report_trained_models(spark: SparkSession, table_dir: str) -> DataFrame:
     """
     labelled, settings = labelled_only(passengers(spark, table_dir)), settings_table(spark, table_dir)
     matrices: dict[str, DataFrame] = {}
-    evaluate_models(spark, labelled, settings, matrices=matrices)
-    refit(spark, labelled, DEFAULT_CHOICE, settings[DEFAULT_CHOICE], matrices=matrices)
+    tables = tables_name(labelled, settings)
+    evaluate_models(spark, labelled, settings, matrices=matrices, tables=tables)
+    refit(spark, labelled, DEFAULT_CHOICE, settings[DEFAULT_CHOICE], tables, matrices=matrices)
     reports = [evaluate.confusion_report(matrix).select(F.lit(name).alias("model_name"), F.lit(name not in settings).alias("in_sample"), "*")
                for name, matrix in sorted(matrices.items())]
     return reduce(DataFrame.unionByName, reports)
@@ -275,30 +297,30 @@ def train_evaluate_classifiers(spark: SparkSession, table_dir: str) -> DataFrame
     return evaluate_models(spark, labelled, settings_table(spark, table_dir))
 
 
-def refit(spark: SparkSession, labelled: DataFrame, choice: str, settings: Mapping[str, str],
-          save_as: str | None = None, matrices: dict[str, DataFrame] | None = None) -> tuple[PipelineModel, DataFrame]:
+def refit(spark: SparkSession, labelled: DataFrame, choice: str, settings: Mapping[str, str], tables: str,
+          path: str | None = None, matrices: dict[str, DataFrame] | None = None) -> tuple[PipelineModel, DataFrame]:
     """Refit ``choice`` and its fills on every labelled row; log its in-sample accuracy.
 
-    The model is saved as ``save_as`` (default ``<choice>_full``). The
+    The model is saved at ``path`` (by default under the name ``<choice>_full``). The
     accuracy is measured on the test split, which the refit has seen, so the
     row is marked ``in_sample`` and is never a candidate.
     """
     name = f"{choice}_full"
     model = TR.train_model(labelled, settings, name)
-    TR.save_model(model, model_path(spark, save_as or name))
+    TR.save_model(model, path or model_path(spark, name))
     matrix = materialize(evaluate.confusion_matrix(_score_keep_actual(model, holdout_rows(labelled))),
                          stored(spark, *CONFUSION, name))
     if matrices is not None:
         matrices[name] = matrix
     row = evaluate.accuracy_rows(spark, [(name, settings["algo_name"], evaluate.accuracy(matrix), True)])
-    append_rows(row, stored(spark, *ACCURACY_LOG))
+    log_accuracies(spark, row, tables)
     return model, row
 
 
 def retrain_full(spark: SparkSession, table_dir: str, choice: str = DEFAULT_CHOICE) -> DataFrame:
     """Refit the chosen model on all labelled rows; its accuracy row, marked in-sample."""
-    labelled = labelled_only(passengers(spark, table_dir))
-    _, row = refit(spark, labelled, choice, settings_table(spark, table_dir)[choice])
+    labelled, settings = labelled_only(passengers(spark, table_dir)), settings_table(spark, table_dir)
+    _, row = refit(spark, labelled, choice, settings[choice], tables_name(labelled, settings))
     return row
 
 
@@ -331,11 +353,13 @@ def refit_score_export(spark: SparkSession, table_dir: str, choice: str | None =
 
 
 def _refit_score_export(spark, labelled, new, settings, choice=None) -> DataFrame:
+    tables = tables_name(labelled, settings)
     if choice is None:
-        board = evaluate_models(spark, labelled, settings)
+        board = evaluate_models(spark, labelled, settings, tables=tables)
         choice = evaluate.best_model(board)
-    refit(spark, labelled, choice, settings[choice], save_as="final_model")
-    return score_and_export(spark, TR.load_model(model_path(spark, "final_model")), new)
+    path = final_model_path(spark, tables)
+    refit(spark, labelled, choice, settings[choice], tables, path)
+    return score_and_export(spark, TR.load_model(path), new)
 
 
 def end_to_end_workflow(spark: SparkSession, table_dir: str) -> DataFrame:

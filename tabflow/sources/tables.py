@@ -8,9 +8,11 @@ the workspace when no result is in use.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,15 +56,45 @@ def save_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").parquet(path))
 
 
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows that :func:`save_batch` stored, with their ``batch_id``; none if no batch came yet."""
+    schema = f"{schema}, batch_id int"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def append_rows(df: DataFrame, path: str) -> DataFrame:
     """Add the rows of ``df`` to the log ``path`` and return all of its rows."""
     df.write.parquet(f"{path}/append={new_version()}")
     return read_log(df.sparkSession, path)
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """All rows that :func:`append_rows` added."""
-    return spark.read.parquet(path).drop("append")
+def read_log(spark: SparkSession, path: str, schema: str | None = None, written: str | None = None) -> DataFrame:
+    """All rows that :func:`append_rows` added; none if there is no log yet and its ``schema`` is given.
+
+    ``written`` names a column that tells when a row was added: later ones have greater values.
+    """
+    try:
+        log = (spark.read.schema(f"{schema}, append string") if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if not schema or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log = spark.createDataFrame([], f"{schema}, append string")
+    return log.withColumnRenamed("append", written) if written else log.drop("append")
+
+
+def fingerprint(df: DataFrame) -> str:
+    """A short name for the content of a table: the same for equal rows in any order, with repeated rows counted."""
+    columns = sorted(df.columns)
+    # The hash passes over NULLs, so which columns have them is hashed too.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    sums = [F.sum(F.xxhash64(F.lit(salt), nulls, *columns).cast("decimal(38,0)")) for salt in (0, 1)]
+    values = df.agg(F.count("*"), *sums).first()
+    return hashlib.sha256(repr((columns, [str(v) for v in values])).encode()).hexdigest()[:16]
 
 
 def export_csv(df: DataFrame, path: str, header_names: list[str] | None = None,

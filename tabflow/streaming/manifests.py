@@ -19,13 +19,14 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tabflow.schema import KIND_PREFIXES, LABELLED_KIND, UNLABELLED_KIND
 from tabflow.sources import manifests as M
-from tabflow.sources.tables import save_batch
+from tabflow.sources.tables import read_batches, save_batch
 
 LINE_SCHEMA = "file_name string, line_no bigint, received_at timestamp_ntz, line string"
+DELIVERY_SCHEMA = "file_name string, received_at timestamp_ntz"
+COUNTS = ("records", M.STATUS_LOADED, M.STATUS_REJECTED, M.STATUS_DROPPED)
 
 
 def source_key(source: str) -> str:
@@ -46,13 +47,6 @@ def _out(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def load_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Load one micro-batch of lines into the stored tables under ``root``."""
     spark = batch.sparkSession
@@ -61,8 +55,7 @@ def load_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     save_batch(deliveries, _out(root, "deliveries"), batch_id)
 
     # Earlier arrivals of the files in this batch only; the registry has one row per delivery.
-    earlier = (_read_or_empty(spark, _out(root, "deliveries"),
-                              "file_name string, received_at timestamp_ntz, batch_id int")
+    earlier = (read_batches(spark, _out(root, "deliveries"), DELIVERY_SCHEMA)
                .filter(F.col("batch_id") < batch_id)
                .join(deliveries.select("file_name").distinct(), "file_name", "left_semi")
                .groupBy("file_name").agg(F.min(F.struct("batch_id", "received_at"))["received_at"].alias("chosen")))
@@ -83,9 +76,10 @@ def load_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         M.rejected_rows(unlabelled, with_kind=True)), _out(root, "quarantine"), batch_id)
     save_batch(M.dropped_rows(labelled, with_kind=True).unionByName(
         M.dropped_rows(unlabelled, with_kind=True)), _out(root, "dropped_lines"), batch_id)
-    status = labelled.select("file_name", "line_no", "kind", "status").unionByName(
-        unlabelled.select("file_name", "line_no", "kind", "status"))
-    save_batch(status, _out(root, "line_status"), batch_id)
+    counts = [F.count(F.when(F.col("line_no") != 1, True)).alias("records"),
+              *[F.count(F.when(F.col("status") == status, True)).alias(status) for status in COUNTS[1:]]]
+    lines_read = labelled.select("file_name", "line_no", "status").unionByName(unlabelled.select("file_name", "line_no", "status"))
+    save_batch(lines_read.groupBy("file_name").agg(*counts), _out(root, "file_counts"), batch_id)
     for classified in classified_all:
         classified.unpersist()
 
@@ -105,24 +99,16 @@ def start(spark: SparkSession, source: str, root: str, checkpoint: str,
 
 def file_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per file: kind, first arrival, deliveries and its line counts."""
-    deliveries = (spark.read.parquet(_out(root, "deliveries"))
+    deliveries = (read_batches(spark, _out(root, "deliveries"), DELIVERY_SCHEMA)
                   .groupBy("file_name")
                   .agg(F.min("received_at").alias("first_received_at"),
                        F.count_distinct("received_at").cast("bigint").alias("deliveries")))
-    status = spark.read.parquet(_out(root, "line_status"))
-
-    def n(s: str):
-        return F.count(F.when(F.col("status") == s, True)).cast("bigint")
-
-    counts = (status.groupBy("file_name")
-              .agg(F.count(F.when(F.col("line_no") != 1, True)).cast("bigint").alias("records"),
-                   n(M.STATUS_LOADED).alias("loaded"), n(M.STATUS_REJECTED).alias("rejected"),
-                   n(M.STATUS_DROPPED).alias("dropped")))
+    counts = (read_batches(spark, _out(root, "file_counts"), "file_name string, " + ", ".join(f"{c} long" for c in COUNTS))
+              .groupBy("file_name").agg(*[F.sum(c).alias(c) for c in COUNTS]))
     kind = M.kind_of(F.col("file_name"))
     return (deliveries.join(counts, "file_name", "left")
             .select("file_name", kind.alias("kind"), "first_received_at", "deliveries",
-                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                      for c in ("records", "loaded", "rejected", "dropped")]))
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNTS]))
 
 
 def stream_load_manifests(spark: SparkSession, table_dir: str) -> DataFrame:

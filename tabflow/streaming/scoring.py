@@ -5,7 +5,8 @@ the checkpoint, so an id scored before a restart is never scored again), then
 applies the saved pipeline, fills included, to each new row. Scores are
 written per micro-batch into the batch's own partition, so a replayed batch
 replaces its earlier output instead of duplicating it. The model is loaded,
-never refit.
+never refit. Each saved version of a model has an output and progress of its own, so
+no output mixes the scores of two.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 
 from tabflow.models.train import load_model
 from tabflow.schema import ID_COL, passenger_schema
-from tabflow.sources.tables import save_batch
+from tabflow.sources.tables import current_version, read_batches, save_batch
 from tabflow.streaming.manifests import file_stream
 
+SCORES_SCHEMA = "passenger_id long, prediction int, probability double, cost double"
+
 
 def score_frame(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """(id, prediction, probability of that class, cost) for each row."""
@@ -32,8 +35,8 @@ def score_frame(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, source: str, model_path: str, output: str, checkpoint: str,
-          max_files_per_trigger: int | None = None, available_now: bool = True):
-    model = load_model(model_path)
+          max_files_per_trigger: int | None = None, available_now: bool = True, version: str | None = None):
+    model = load_model(model_path, version)
     reader = spark.readStream.schema(passenger_schema(labelled=False))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -49,28 +52,37 @@ def start(spark: SparkSession, source: str, model_path: str, output: str, checkp
 
 
 def scored_output(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).drop("batch_id")
+    return read_batches(spark, output, SCORES_SCHEMA).drop("batch_id")
+
+
+def stored_version(spark: SparkSession, path: str) -> str | None:
+    """The version of the model saved last under the name ``path``; None if there never was one."""
+    try:
+        return current_version(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def stream_score_new_passengers(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Score the unlabelled table as a stream with the final model the export job saved.
+    """Score the unlabelled table as a stream with the final model that the export job saved for these tables.
 
-    When no final model has been saved yet, the export job runs first.
+    When none has been saved for them yet, the export job runs first. A saved model that can't be read is an error.
     """
-    from tabflow.plans.common import stored
-    from tabflow.plans.modelling import model_path, refit_score_export
+    from tabflow.operators.checks import labelled_only
+    from tabflow.plans.common import passengers, stored
+    from tabflow.plans.modelling import final_model_path, refit_score_export, settings_table, tables_name
     from tabflow.streaming.manifests import source_key
 
-    path = model_path(spark, "final_model")
-    try:
-        load_model(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    path = final_model_path(spark, tables_name(labelled_only(passengers(spark, table_dir)), settings_table(spark, table_dir)))
+    version = stored_version(spark, path)
+    if version is None:
         refit_score_export(spark, table_dir)
+        version = current_version(spark, path)
     source = f"{table_dir.rstrip('/')}/new_passengers.parquet"
-    key = source_key(source)
+    key = source_key(f"{source} {version}")
     output = stored(spark, "stream_scores", key)
-    query = start(spark, source, path, output, stored(spark, "checkpoints", "stream_scores", key))
+    query = start(spark, source, path, output, stored(spark, "checkpoints", "stream_scores", key), version=version)
     query.awaitTermination()
     return scored_output(spark, output)
