@@ -6,7 +6,8 @@ earliest time, on an exponential scale, and late times are cut off. Registers
 of two sets are equal about as often as the sets overlap. Documents that agree
 on a band of registers are compared: first by the likelihood of all registers
 together, then, where that leaves a chance, on a sample of their shingles and
-on their full sets.
+on their full sets. Where many documents of a bucket are close to the limit, their full
+sets meet block by block, and only links come out, never the pairs.
 """
 
 from __future__ import annotations
@@ -23,14 +24,17 @@ from pyspark.sql import functions as F
 from tabflow.llm.components import components
 from tabflow.llm.staging import stage
 from tabflow.llm.words import Words, mix, slices
+from tabflow.operators.joins import look_up
 
 REGISTERS, BAND = 96, 4
 #: The scale of the registers: neighbouring values stand for times in this ratio.
 SCALE = 1.02
 #: Pairs are dropped unread when the registers make the wanted similarity exp(8) times less likely than their best one.
 LOG_DOUBT = 8.0
-#: Rows of a bucket that one comparison takes from either side.
-BLOCK = 512
+#: Rows of a bucket that one comparison takes from either side; so many shingles count as one more row.
+BLOCK, ROW_SHINGLES = 512, 5000
+#: Shared shingles that are counted at once.
+COUNTED = 4_000_000
 #: So many of a set's shingles, those with the smallest hashes, are compared before the full sets.
 SAMPLE, NO_SHINGLE = 256, np.uint32(2**32 - 1)
 
@@ -109,6 +113,17 @@ def sample_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("set_key", "text").mapInArrow(sample, "set_key binary, sample binary")
 
 
+def full_sets(docs: DataFrame, words: int) -> DataFrame:
+    """``set_key`` and ``shingles`` of each text: the hashes of all its shingles."""
+    def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            shingles, sizes = shingle_sets(part.column("text"), words)
+            sets = [x.tobytes() for x in np.split(shingles, np.cumsum(sizes)[:-1])]
+            yield pa.RecordBatch.from_arrays([part.column("set_key"), pa.array(sets, pa.binary())], ["set_key", "shingles"])
+
+    return docs.select("set_key", "text").mapInArrow(collect, "set_key binary, shingles binary")
+
+
 def samples_reach(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
     """Whether the samples of each pair leave a chance that the sets are as similar as wanted.
 
@@ -129,7 +144,7 @@ def _registers(column: pd.Series | np.ndarray) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
-    """From ``id`` and ``text``: ``id``, ``n_shingles``, ``set_key`` (equal for equal sets) and ``registers``."""
+    """From ``id``, ``print`` and ``text``: ``id``, ``print``, ``n_shingles``, ``set_key`` (equal for equal sets) and ``registers``."""
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             shingles, sizes = shingle_sets(part.column("text"), words)
@@ -139,12 +154,13 @@ def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
                 total = np.concatenate(([np.uint64(0)], np.cumsum(mix(shingles + np.uint64(salt)))))
                 keys.append(total[ends[1:]] - total[ends[:-1]])
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(sizes, pa.int64()), pa.array([k.tobytes() for k in np.stack(keys, 1)], pa.binary()),
+                [part.column("id"), part.column("print"), pa.array(sizes, pa.int64()),
+                 pa.array([k.tobytes() for k in np.stack(keys, 1)], pa.binary()),
                  pa.array([r.tobytes() for r in sketch_sets(shingles, sizes)], pa.binary())],
-                ["id", "n_shingles", "set_key", "registers"])
+                ["id", "print", "n_shingles", "set_key", "registers"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sketch, f"id {kind}, n_shingles long, set_key binary, registers binary")
+    return docs.mapInArrow(sketch, f"id {kind}, print long, n_shingles long, set_key binary, registers binary")
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -178,62 +194,124 @@ def likely(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(check, "a binary, b binary")
 
 
-def across_groups(members: DataFrame, similarity: float, closest: bool) -> DataFrame:
-    """Pairs of a bucket that aren't connected yet and that neither registers nor samples rule out.
+def meeting_blocks(members: DataFrame) -> DataFrame:
+    """The rows of all buckets that hold several groups, once for each pair of blocks in which they meet others.
 
-    ``members`` has ``bucket``, ``root``, ``set_key``, ``n_shingles``, ``registers`` and ``sample``.
-    In each bucket, rows outside its largest connected group meet all rows of other
-    groups, block by block, so the connected bulk of a bucket is never compared with
-    itself and no task holds more than two blocks of a bucket at once. With
-    ``closest``, a row only brings its most promising partner from each block.
+    ``members`` has ``bucket``, ``root``, ``set_key``, ``n_shingles`` and more. In each bucket, rows outside
+    its largest connected group (``left``) meet all rows of other groups, block by block, so the
+    connected bulk of a bucket is never compared with itself and no task holds more than two
+    blocks of a bucket at once.
     """
-    groups = members.groupBy("bucket", "root").count().groupBy("bucket").agg(
-        F.max(F.struct("count", "root"))["root"].alias("bulk"), F.sum("count").alias("rows"),
-        F.count("*").alias("groups"), F.max("count").alias("largest")).filter("groups > 1")
+    members = members.withColumn("weight", 1 + F.col("n_shingles") / ROW_SHINGLES)
+    groups = members.groupBy("bucket", "root").agg(F.sum("weight").alias("weight")).groupBy("bucket").agg(
+        F.max(F.struct("weight", "root"))["root"].alias("bulk"), F.sum("weight").alias("all"),
+        F.count("*").alias("groups"), F.max("weight").alias("largest")).filter("groups > 1")
     rows = members.join(groups, "bucket").withColumn("outside", F.col("root") != F.col("bulk"))
-    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
-    all_blocks, outside_blocks = blocks(F.col("rows")), blocks(F.col("rows") - F.col("largest"))
+    blocks = lambda weight: F.greatest(F.lit(1), F.ceil(weight / BLOCK)).cast("int")
+    all_blocks, outside_blocks = blocks(F.col("all")), blocks(F.col("all") - F.col("largest"))
     own = lambda n: F.pmod(F.hash("set_key"), n)
-    columns = ["bucket", "root", "set_key", "n_shingles", "registers", "sample", "outside"]
+    columns = [*[c for c in members.columns if c != "weight"], "outside"]
     right = rows.select(*columns, F.lit(False).alias("left"), own(all_blocks).alias("j"),
                         F.explode(F.sequence(F.lit(0), outside_blocks - 1)).alias("i"))
     left = rows.filter("outside").select(*columns, F.lit(True).alias("left"), own(outside_blocks).alias("i"),
                                          F.explode(F.sequence(F.lit(0), all_blocks - 1)).alias("j"))
+    return left.unionByName(right)
+
 
-    def compare(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def in_blocks(rows: DataFrame, compare, schema: str) -> DataFrame:
+    """``compare(block, x, y)`` for every pair of blocks: ``x`` are the places of its left rows, ``y`` of its others."""
+    def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in _whole_blocks(frames):
-            registers, sizes, roots = _registers(frame.registers), frame.n_shingles.to_numpy(), frame.root.to_numpy()
-            samples = np.frombuffer(b"".join(frame["sample"]), np.uint32).reshape(-1, SAMPLE)
-            keys, is_left, outside = frame.set_key.to_numpy(), frame.left.to_numpy(), frame.outside.to_numpy()
-            place = (frame.bucket.to_numpy(), frame.i.to_numpy(), frame.j.to_numpy())
+            place = [frame[c].to_numpy() for c in ("bucket", "i", "j")]
             cuts = np.flatnonzero(np.any([p[1:] != p[:-1] for p in place], 0)) + 1
-            a, b = [], []
             for lo, hi in zip([0, *cuts], [*cuts, len(frame)]):
-                one, other = lo + np.flatnonzero(is_left[lo:hi]), lo + np.flatnonzero(~is_left[lo:hi])
-                for x in one:
-                    # Two rows outside the bulk meet twice; the one with the smaller key speaks for both.
-                    y = other[(roots[other] != roots[x]) & (~outside[other] | (keys[other] > keys[x]))]
-                    a.append(np.full(len(y), x))
-                    b.append(y)
-                if sum(map(len, a)) > 100_000 or hi == len(frame):
-                    x, y = np.concatenate([*a, []]).astype(int), np.concatenate([*b, []]).astype(int)
-                    if len(x):
-                        good = may_reach(registers[x], registers[y], sizes[x], sizes[y], similarity)
-                        x, y = x[good], y[good]
-                        good = [samples_reach(samples[x[n:n + 4096]], samples[y[n:n + 4096]], similarity)
-                                for n in range(0, len(x), 4096)]
-                        good = np.concatenate([np.zeros(0, bool), *good])
-                        x, y = x[good], y[good]
-                    if closest and len(x):
-                        order = np.lexsort(((registers[x] != registers[y]).sum(1), x))
-                        x, y = x[order], y[order]
-                        first = np.append(True, x[1:] != x[:-1])
-                        x, y = x[first], y[first]
-                    yield pd.DataFrame({"a": keys[x], "b": keys[y]})
-                    a, b = [], []
-
-    return (left.unionByName(right).repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
-            .mapInPandas(compare, "a binary, b binary"))
+                block = frame.iloc[lo:hi].reset_index(drop=True)
+                x, y = np.flatnonzero(block.left), np.flatnonzero(~block.left)
+                if len(x) and len(y):
+                    yield compare(block, x, y)
+
+    return rows.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j").mapInPandas(run, schema)
+
+
+def may_link(block: pd.DataFrame, x: np.ndarray, y: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a block that aren't connected yet and that neither registers nor samples rule out."""
+    registers, sizes = _registers(block.registers), block.n_shingles.to_numpy()
+    samples = np.frombuffer(b"".join(block["sample"]), np.uint32).reshape(-1, SAMPLE)
+    roots, keys, outside = block.root.to_numpy(), block.set_key.to_numpy(), block.outside.to_numpy()
+    a, b, some, n = [], [], [], 0
+    for at, one in enumerate(x):
+        # Two rows outside the bulk meet twice; the one with the smaller key speaks for both.
+        other = y[(roots[y] != roots[one]) & (~outside[y] | (keys[y] > keys[one]))]
+        some.append((np.full(len(other), one), other))
+        n += len(other)
+        if n > 100_000 or at == len(x) - 1:
+            left, right = map(np.concatenate, zip(*some))
+            good = may_reach(registers[left], registers[right], sizes[left], sizes[right], similarity)
+            left, right = left[good], right[good]
+            for low in range(0, len(left), 4096):
+                p, q = left[low:low + 4096], right[low:low + 4096]
+                good = samples_reach(samples[p], samples[q], similarity)
+                a.append(p[good])
+                b.append(q[good])
+            some, n = [], 0
+    return np.concatenate([x[:0], *a]), np.concatenate([x[:0], *b])
+
+
+def closest_pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """The most promising partner of each row in each block where it has one (``a``, ``b``)."""
+    def compare(block: pd.DataFrame, x: np.ndarray, y: np.ndarray) -> pd.DataFrame:
+        x, y = may_link(block, x, y, similarity)
+        registers, keys = _registers(block.registers), block.set_key.to_numpy()
+        order = np.lexsort(((registers[x] != registers[y]).sum(1), x))
+        x, y = x[order], y[order]
+        first = np.append(True, x[1:] != x[:-1])[:len(x)]
+        return pd.DataFrame({"a": keys[x[first]], "b": keys[y[first]]})
+
+    return in_blocks(meeting_blocks(members), compare, "a binary, b binary")
+
+
+def shared_shingles(sets: list[np.ndarray], x: np.ndarray, y: np.ndarray) -> Iterator[np.ndarray]:
+    """For each of the sets ``x``, the number of shingles that it shares with each of the sets ``y``."""
+    owner = np.repeat(np.arange(len(y)), [len(sets[i]) for i in y])
+    held = np.concatenate([sets[i] for i in y])
+    order = np.argsort(held, kind="stable")
+    owner, held = owner[order], held[order]
+    for i in x:
+        low, high = np.searchsorted(held, sets[i], "left"), np.searchsorted(held, sets[i], "right")
+        n = high - low
+        low, n = low[n > 0], n[n > 0]
+        both, parts = np.zeros(len(y), np.int64), np.flatnonzero(np.diff(np.cumsum(n) // COUNTED)) + 1
+        for start, count in zip(np.split(low, parts), np.split(n, parts)):
+            at = np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
+            both += np.bincount(owner[at], minlength=len(y))
+        yield both
+
+
+def remaining_links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect all similar rows of a bucket which aren't connected yet.
+
+    Rows with an undecided pair are named once for each block. Their full sets then meet there, and a
+    link comes out only where it joins two groups of the block, so there are fewer links than rows.
+    """
+    def undecided(block: pd.DataFrame, x: np.ndarray, y: np.ndarray) -> pd.DataFrame:
+        x, y = may_link(block, x, y, percent / 100)
+        return block.iloc[np.concatenate([np.unique(x), np.unique(y)])][["bucket", "i", "j", "left", "root", "set_key"]]
+
+    rows = stage(in_blocks(meeting_blocks(members), undecided, "bucket long, i int, j int, left boolean, root binary, set_key binary"), "undecided")
+    sets = stage(full_sets(texts.join(rows.select("set_key").distinct(), "set_key"), words), "sets")
+
+    def link(block: pd.DataFrame, x: np.ndarray, y: np.ndarray) -> pd.DataFrame:
+        sets = [np.frombuffer(s, np.uint64) for s in block.shingles]
+        sizes, keys = np.array([len(s) for s in sets]), block.set_key.to_numpy()
+        group, out = np.unique(block.root.to_numpy(), return_inverse=True)[1], []
+        for i, both in zip(x, shared_shingles(sets, x, y)):
+            for j in y[100 * both >= percent * (sizes[i] + sizes[y] - both)]:
+                if group[i] != group[j]:
+                    group[group == group[j]] = group[i]
+                    out.append((keys[i], keys[j]))
+        return pd.DataFrame(out, columns=["a", "b"])
+
+    return in_blocks(rows.join(sets, "set_key"), link, "a binary, b binary")
 
 
 def _whole_blocks(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -256,21 +334,22 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     Documents are linked when the intersection of their shingle sets has at least
     ``percent`` hundredths of the size of the union; ``component_id`` is the smallest
     id that links lead to, and its document is the one kept. A document without
-    words is linked with nothing. Rows with the same id share their links. A null id
+    words is linked with nothing. Rows that repeat an id with another text are linked by their own texts. A null id
     is never smallest; rows without id are only linked through equal sets, and
     stay where no row of the group has an id. An empty table gives an empty result.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).withColumn("print", F.xxhash64("text"))
     sketches = stage(sketch_documents(texts, words), "sketches")
     nodes = stage(sketches.filter("n_shingles > 0").groupBy("set_key").agg(
-        F.first("registers").alias("registers"), F.first("n_shingles").alias("n_shingles"), F.min("id").alias("id")), "sets")
+        F.first("registers").alias("registers"), F.first("n_shingles").alias("n_shingles"), F.min("id").alias("id"),
+        F.min(F.when(F.col("id").isNotNull(), F.struct("id", "print"))).alias("source"), F.count("*").alias("documents")), "sets")
 
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("registers", 2 * i + 1, 2 * BAND)) for i in range(0, REGISTERS, BAND)])
     banded = nodes.select("set_key", F.explode(bands).alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     members = stage(banded.join(shared, "bucket"), "buckets")
-    sources = members.select("set_key").distinct().join(nodes, "set_key").select("set_key", "id")
-    candidates = stage(texts.join(sources, "id").dropDuplicates(["set_key"]), "candidates")
+    sources = members.select("set_key").distinct().join(nodes, "set_key").select("set_key", "source.*")
+    candidates = stage(texts.join(sources, ["id", "print"]).dropDuplicates(["set_key"]), "candidates")
     samples = stage(sample_sets(candidates, words), "samples")
 
     # First every document meets one leader, which connects the bulk of large groups. A bucket is led by
@@ -280,28 +359,29 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     meetings = (members.join(leaders, "bucket").filter("set_key <> a").groupBy("a", F.col("set_key").alias("b")).count()
                 .groupBy("b").agg(F.max(F.struct("count", "a"))["a"].alias("a")).select("a", "b"))
     led = stage(likely(meetings, nodes, percent / 100), "pairs")
-    links, tested = stage(confirm(led, candidates, words, percent), "links"), led
-    # Then whatever shares a bucket and isn't connected yet: the most promising pairs first, as
-    # they connect nearly all the rest of a group, then every pair that is left.
-    for closest in (True, False):
+    links = stage(confirm(led, candidates, words, percent), "links")
+
+    def grouped() -> DataFrame:
         groups = components(links)
-        grouped = (members.join(groups, members.set_key == groups.node, "left")
-                   .select("bucket", "set_key", F.coalesce("root", "set_key").alias("root"))
-                   .join(nodes.drop("id"), "set_key").join(samples, "set_key"))
-        pairs = stage(across_groups(grouped, percent / 100, closest).distinct().join(
-            tested.union(tested.select("b", "a")), ["a", "b"], "left_anti"), "pairs")
-        links = links.union(stage(confirm(pairs, candidates, words, percent), "links"))
-        tested = tested.union(pairs)
+        return (members.join(groups, members.set_key == groups.node, "left")
+                .select("bucket", "set_key", F.coalesce("root", "set_key").alias("root"))
+                .join(nodes.select("set_key", "n_shingles", "registers"), "set_key").join(samples, "set_key"))
+
+    # Then whatever shares a bucket and isn't connected yet: the most promising pairs first, as
+    # they connect nearly all the rest of a group, then all that is left.
+    pairs = stage(closest_pairs(grouped(), percent / 100).distinct().join(led.union(led.select("b", "a")), ["a", "b"], "left_anti"), "pairs")
+    links = links.union(stage(confirm(pairs, candidates, words, percent), "links"))
+    links = links.union(stage(remaining_links(grouped(), candidates, words, percent), "links"))
     groups = components(links)
 
-    rooted = nodes.join(groups, nodes.set_key == groups.node, "left").select(
-        "set_key", "id", F.coalesce("root", "set_key").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
-    named = rooted.join(smallest, "root").select("set_key", "component_id")
-    full = sketches.filter("n_shingles > 0").join(named, "set_key").select("id", "n_shingles", "component_id")
+    rooted = stage(nodes.join(groups, nodes.set_key == groups.node, "left").select(
+        "set_key", "id", "documents", F.coalesce("root", "set_key").alias("root")), "roots")
+    smallest = rooted.groupBy("root").agg(F.min("id").alias("component_id"), F.count("*").alias("held"))
+    named = stage(look_up(rooted, smallest, "root", "held").select("set_key", "component_id", "documents"), "groups")
+    full = look_up(sketches.filter("n_shingles > 0").select("id", "n_shingles", "set_key"), named, "set_key", "documents")
     empty = sketches.filter("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
-    return full.union(empty).select(F.col("id").alias(id_column), "n_shingles", "component_id",
-                                    F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return full.select("id", "n_shingles", "component_id").union(empty).select(
+        F.col("id").alias(id_column), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
