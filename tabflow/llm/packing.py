@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tabflow.llm.near_dedup import near_duplicates
 from tabflow.llm.staging import stage
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
+WORD, WHITE_SPACE = re.compile(r"[^\x20\x09-\x0D]+"), b" \t\n\v\f\r"
 #: Documents are packed in random lots of about this size, each by one task.
 LOT = 4000
 
@@ -75,11 +75,10 @@ def pack_documents(docs: DataFrame, room: int = 2048, per_source: int = 2, id_co
     and empty texts are placed as pieces without words. Other columns are left out.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    copies = F.xxhash64(F.regexp_replace(text, r"[\x20\x09-\x0D]+", ""))
     # As text, a group is the same to pandas whether or not others are null.
     group = F.col(copies_column).cast("string") if copies_column else F.lit(None).cast("string")
     rows = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.col(source_column).cast("string").alias("source"),
-                       copies.alias("copies"), group.alias("group"))
+                       group.alias("group"))
     lots = max(1, -(-docs.count() // LOT))
     kind = docs.schema[id_column].dataType.simpleString()
 
@@ -87,6 +86,7 @@ def pack_documents(docs: DataFrame, room: int = 2048, per_source: int = 2, id_co
         number = int(lot.lot.iloc[0])
         pieces = [(row, i, n, piece) for row, text in enumerate(lot.text) for i, (piece, n) in enumerate(cut_text(text, room))]
         pieces.sort(key=lambda p: (-p[2], p[0], p[1]))
+        lot["copies"] = [hash(text.encode().translate(None, WHITE_SPACE)) for text in lot.text]
         source = {s: 1 << i for i, s in enumerate(lot.source.dropna().unique())}
         shared = [(kind, c) for kind in ("copies", "group") for c, n in lot[kind].value_counts().items() if n > 1]
         copy = {key: 1 << i for i, key in enumerate(shared)}
