@@ -219,53 +219,50 @@ def meeting_blocks(members: DataFrame) -> DataFrame:
 
 
 def in_blocks(rows: DataFrame, compare, schema: str) -> DataFrame:
-    """``compare(block, x, y)`` for every pair of blocks: ``x`` are the places of its left rows, ``y`` of its others."""
+    """``compare(frame, first)`` over whole blocks; ``first`` has the place of each block's first row, and the end."""
     def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in _whole_blocks(frames):
             place = [frame[c].to_numpy() for c in ("bucket", "i", "j")]
             cuts = np.flatnonzero(np.any([p[1:] != p[:-1] for p in place], 0)) + 1
-            for lo, hi in zip([0, *cuts], [*cuts, len(frame)]):
-                block = frame.iloc[lo:hi].reset_index(drop=True)
-                x, y = np.flatnonzero(block.left), np.flatnonzero(~block.left)
-                if len(x) and len(y):
-                    yield compare(block, x, y)
+            yield compare(frame, np.array([0, *cuts, len(frame)]))
 
     return rows.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j").mapInPandas(run, schema)
 
 
-def may_link(block: pd.DataFrame, x: np.ndarray, y: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a block that aren't connected yet and that neither registers nor samples rule out."""
-    registers, sizes = _registers(block.registers), block.n_shingles.to_numpy()
-    samples = np.frombuffer(b"".join(block["sample"]), np.uint32).reshape(-1, SAMPLE)
-    roots, keys, outside = block.root.to_numpy(), block.set_key.to_numpy(), block.outside.to_numpy()
-    a, b, some, n = [], [], [], 0
-    for at, one in enumerate(x):
-        # Two rows outside the bulk meet twice; the one with the smaller key speaks for both.
-        other = y[(roots[y] != roots[one]) & (~outside[y] | (keys[y] > keys[one]))]
-        some.append((np.full(len(other), one), other))
-        n += len(other)
-        if n > 100_000 or at == len(x) - 1:
-            left, right = map(np.concatenate, zip(*some))
-            good = may_reach(registers[left], registers[right], sizes[left], sizes[right], similarity)
-            left, right = left[good], right[good]
-            for low in range(0, len(left), 4096):
-                p, q = left[low:low + 4096], right[low:low + 4096]
+def may_link(frame: pd.DataFrame, first: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs within blocks that aren't connected yet and that neither registers nor samples rule out."""
+    registers, sizes, roots = _registers(frame.registers), frame.n_shingles.to_numpy(), frame.root.to_numpy()
+    samples = np.frombuffer(b"".join(frame["sample"]), np.uint32).reshape(-1, SAMPLE)
+    keys, is_left, outside = frame.set_key.to_numpy(), frame.left.to_numpy(), frame.outside.to_numpy()
+    found, a, b = [(first[:0], first[:0])], [], []
+    for lo, hi in zip(first, first[1:]):
+        one, other = lo + np.flatnonzero(is_left[lo:hi]), lo + np.flatnonzero(~is_left[lo:hi])
+        for x in one:
+            # Two rows outside the bulk meet twice; the one with the smaller key speaks for both.
+            y = other[(roots[other] != roots[x]) & (~outside[other] | (keys[other] > keys[x]))]
+            a.append(np.full(len(y), x))
+            b.append(y)
+        if a and (sum(map(len, a)) > 100_000 or hi == len(frame)):
+            x, y = np.concatenate(a), np.concatenate(b)
+            good = may_reach(registers[x], registers[y], sizes[x], sizes[y], similarity)
+            x, y = x[good], y[good]
+            for low in range(0, len(x), 4096):
+                p, q = x[low:low + 4096], y[low:low + 4096]
                 good = samples_reach(samples[p], samples[q], similarity)
-                a.append(p[good])
-                b.append(q[good])
-            some, n = [], 0
-    return np.concatenate([x[:0], *a]), np.concatenate([x[:0], *b])
+                found.append((p[good], q[good]))
+            a, b = [], []
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def closest_pairs(members: DataFrame, similarity: float) -> DataFrame:
     """The most promising partner of each row in each block where it has one (``a``, ``b``)."""
-    def compare(block: pd.DataFrame, x: np.ndarray, y: np.ndarray) -> pd.DataFrame:
-        x, y = may_link(block, x, y, similarity)
-        registers, keys = _registers(block.registers), block.set_key.to_numpy()
+    def compare(frame: pd.DataFrame, first: np.ndarray) -> pd.DataFrame:
+        x, y = may_link(frame, first, similarity)
+        registers, keys = _registers(frame.registers), frame.set_key.to_numpy()
         order = np.lexsort(((registers[x] != registers[y]).sum(1), x))
         x, y = x[order], y[order]
-        first = np.append(True, x[1:] != x[:-1])[:len(x)]
-        return pd.DataFrame({"a": keys[x[first]], "b": keys[y[first]]})
+        best = np.append(True, x[1:] != x[:-1])[:len(x)]
+        return pd.DataFrame({"a": keys[x[best]], "b": keys[y[best]]})
 
     return in_blocks(meeting_blocks(members), compare, "a binary, b binary")
 
@@ -287,31 +284,43 @@ def shared_shingles(sets: list[np.ndarray], x: np.ndarray, y: np.ndarray) -> Ite
         yield both
 
 
-def remaining_links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def remaining_links(members: DataFrame, tested: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all similar rows of a bucket which aren't connected yet.
 
-    Rows with an undecided pair are named once for each block. Their full sets then meet there, and a
-    link comes out only where it joins two groups of the block, so there are fewer links than rows.
+    A block with fewer undecided pairs than rows names the pairs. Any other names its rows once; their full
+    sets then meet there, and a link comes out only where it joins two groups of the block. So there
+    are never more pairs or links than rows. Pairs that were ``tested`` before are left out.
     """
-    def undecided(block: pd.DataFrame, x: np.ndarray, y: np.ndarray) -> pd.DataFrame:
-        x, y = may_link(block, x, y, percent / 100)
-        return block.iloc[np.concatenate([np.unique(x), np.unique(y)])][["bucket", "i", "j", "left", "root", "set_key"]]
-
-    rows = stage(in_blocks(meeting_blocks(members), undecided, "bucket long, i int, j int, left boolean, root binary, set_key binary"), "undecided")
+    def undecided(frame: pd.DataFrame, first: np.ndarray) -> pd.DataFrame:
+        x, y = may_link(frame, first, percent / 100)
+        block = np.searchsorted(first, x, "right") - 1
+        crowded = (np.bincount(block, minlength=len(first) - 1) > np.diff(first))[block]
+        columns = ["bucket", "i", "j", "left", "root", "set_key"]
+        pairs = frame.iloc[x[~crowded]][columns].assign(other=frame.set_key.to_numpy()[y[~crowded]])
+        rows = frame.iloc[np.union1d(x[crowded], y[crowded])][columns].assign(other=None)
+        return pd.concat([part for part in (pairs, rows) if len(part)] or [pairs])
+
+    found = stage(in_blocks(meeting_blocks(members), undecided,
+                            "bucket long, i int, j int, left boolean, root binary, set_key binary, other binary"), "undecided")
+    pairs = found.filter("other IS NOT NULL").select(F.col("set_key").alias("a"), F.col("other").alias("b")).distinct()
+    new = stage(pairs.join(tested.union(tested.select("b", "a")), ["a", "b"], "left_anti"), "pairs")
+    rows = found.filter("other IS NULL").drop("other")
     sets = stage(full_sets(texts.join(rows.select("set_key").distinct(), "set_key"), words), "sets")
 
-    def link(block: pd.DataFrame, x: np.ndarray, y: np.ndarray) -> pd.DataFrame:
-        sets = [np.frombuffer(s, np.uint64) for s in block.shingles]
-        sizes, keys = np.array([len(s) for s in sets]), block.set_key.to_numpy()
-        group, out = np.unique(block.root.to_numpy(), return_inverse=True)[1], []
-        for i, both in zip(x, shared_shingles(sets, x, y)):
-            for j in y[100 * both >= percent * (sizes[i] + sizes[y] - both)]:
-                if group[i] != group[j]:
-                    group[group == group[j]] = group[i]
-                    out.append((keys[i], keys[j]))
+    def link(frame: pd.DataFrame, first: np.ndarray) -> pd.DataFrame:
+        sets = [np.frombuffer(s, np.uint64) for s in frame.shingles]
+        sizes, keys, is_left = np.array([len(s) for s in sets]), frame.set_key.to_numpy(), frame.left.to_numpy()
+        group, out = np.unique(frame.root.to_numpy(), return_inverse=True)[1], []
+        for lo, hi in zip(first, first[1:]):
+            x, y, own = lo + np.flatnonzero(is_left[lo:hi]), lo + np.flatnonzero(~is_left[lo:hi]), group[lo:hi]
+            for i, both in zip(x, shared_shingles(sets, x, y)):
+                for j in y[100 * both >= percent * (sizes[i] + sizes[y] - both)]:
+                    if group[i] != group[j]:
+                        own[own == group[j]] = group[i]
+                        out.append((keys[i], keys[j]))
         return pd.DataFrame(out, columns=["a", "b"])
 
-    return in_blocks(rows.join(sets, "set_key"), link, "a binary, b binary")
+    return confirm(new, texts, words, percent).union(in_blocks(rows.join(sets, "set_key"), link, "a binary, b binary"))
 
 
 def _whole_blocks(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -371,7 +380,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     # they connect nearly all the rest of a group, then all that is left.
     pairs = stage(closest_pairs(grouped(), percent / 100).distinct().join(led.union(led.select("b", "a")), ["a", "b"], "left_anti"), "pairs")
     links = links.union(stage(confirm(pairs, candidates, words, percent), "links"))
-    links = links.union(stage(remaining_links(grouped(), candidates, words, percent), "links"))
+    links = links.union(stage(remaining_links(grouped(), led.union(pairs), candidates, words, percent), "links"))
     groups = components(links)
 
     rooted = stage(nodes.join(groups, nodes.set_key == groups.node, "left").select(

@@ -38,8 +38,8 @@ def by_force(texts):
 
 
 def test_groups_close_to_the_limit(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BLOCK", 64)
-    texts = [t for share in (0.8, 0.85, 0.88, 0.9, 0.95) for t in variants(share, 150)]
+    monkeypatch.setattr(near_dedup, "BLOCK", 32)
+    texts = [t for share in (0.8, 0.85, 0.88, 0.9, 0.95) for t in variants(share, 80)]
     random.Random(1).shuffle(texts)
     got = near_dedup.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=2).collect()
     assert [r.component_id for r in sorted(got, key=lambda r: r.doc_id)] == by_force(texts)
