@@ -197,7 +197,7 @@ def likely(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
 def meeting_blocks(members: DataFrame) -> DataFrame:
     """The rows of all buckets that hold several groups, once for each pair of blocks in which they meet others.
 
-    ``members`` has ``bucket``, ``root``, ``set_key``, ``n_shingles`` and more. In each bucket, rows outside
+    ``members`` has ``bucket``, ``root``, ``set_key`` and ``n_shingles``. In each bucket, rows outside
     its largest connected group (``left``) meet all rows of other groups, block by block, so the
     connected bulk of a bucket is never compared with itself and no task holds more than two
     blocks of a bucket at once.
@@ -254,7 +254,7 @@ def may_link(frame: pd.DataFrame, first: np.ndarray, similarity: float) -> tuple
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def closest_pairs(members: DataFrame, similarity: float) -> DataFrame:
+def closest_pairs(meeting: DataFrame, similarity: float) -> DataFrame:
     """The most promising partner of each row in each block where it has one (``a``, ``b``)."""
     def compare(frame: pd.DataFrame, first: np.ndarray) -> pd.DataFrame:
         x, y = may_link(frame, first, similarity)
@@ -264,7 +264,7 @@ def closest_pairs(members: DataFrame, similarity: float) -> DataFrame:
         best = np.append(True, x[1:] != x[:-1])[:len(x)]
         return pd.DataFrame({"a": keys[x[best]], "b": keys[y[best]]})
 
-    return in_blocks(meeting_blocks(members), compare, "a binary, b binary")
+    return in_blocks(meeting, compare, "a binary, b binary")
 
 
 def shared_shingles(sets: list[np.ndarray], x: np.ndarray, y: np.ndarray) -> Iterator[np.ndarray]:
@@ -284,7 +284,7 @@ def shared_shingles(sets: list[np.ndarray], x: np.ndarray, y: np.ndarray) -> Ite
         yield both
 
 
-def remaining_links(members: DataFrame, tested: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def remaining_links(meeting: DataFrame, tested: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all similar rows of a bucket which aren't connected yet.
 
     A block with fewer undecided pairs than rows names the pairs. Any other names its rows once; their full
@@ -300,7 +300,7 @@ def remaining_links(members: DataFrame, tested: DataFrame, texts: DataFrame, wor
         rows = frame.iloc[np.union1d(x[crowded], y[crowded])][columns].assign(other=None)
         return pd.concat([part for part in (pairs, rows) if len(part)] or [pairs])
 
-    found = stage(in_blocks(meeting_blocks(members), undecided,
+    found = stage(in_blocks(meeting, undecided,
                             "bucket long, i int, j int, left boolean, root binary, set_key binary, other binary"), "undecided")
     pairs = found.filter("other IS NOT NULL").select(F.col("set_key").alias("a"), F.col("other").alias("b")).distinct()
     new = stage(pairs.join(tested.union(tested.select("b", "a")), ["a", "b"], "left_anti"), "pairs")
@@ -370,17 +370,19 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     led = stage(likely(meetings, nodes, percent / 100), "pairs")
     links = stage(confirm(led, candidates, words, percent), "links")
 
-    def grouped() -> DataFrame:
+    def meeting() -> DataFrame:
         groups = components(links)
-        return (members.join(groups, members.set_key == groups.node, "left")
-                .select("bucket", "set_key", F.coalesce("root", "set_key").alias("root"))
-                .join(nodes.select("set_key", "n_shingles", "registers"), "set_key").join(samples, "set_key"))
+        grouped = (members.join(groups, members.set_key == groups.node, "left")
+                   .select("bucket", "set_key", F.coalesce("root", "set_key").alias("root"))
+                   .join(nodes.select("set_key", "n_shingles"), "set_key"))
+        # Registers and samples join last, as few buckets still hold several groups.
+        return meeting_blocks(grouped).join(nodes.select("set_key", "registers"), "set_key").join(samples, "set_key")
 
     # Then whatever shares a bucket and isn't connected yet: the most promising pairs first, as
     # they connect nearly all the rest of a group, then all that is left.
-    pairs = stage(closest_pairs(grouped(), percent / 100).distinct().join(led.union(led.select("b", "a")), ["a", "b"], "left_anti"), "pairs")
+    pairs = stage(closest_pairs(meeting(), percent / 100).distinct().join(led.union(led.select("b", "a")), ["a", "b"], "left_anti"), "pairs")
     links = links.union(stage(confirm(pairs, candidates, words, percent), "links"))
-    links = links.union(stage(remaining_links(grouped(), led.union(pairs), candidates, words, percent), "links"))
+    links = links.union(stage(remaining_links(meeting(), led.union(pairs), candidates, words, percent), "links"))
     groups = components(links)
 
     rooted = stage(nodes.join(groups, nodes.set_key == groups.node, "left").select(
