@@ -40,8 +40,8 @@ from tabflow.sources.tables import current_version, new_version, publish_version
 ALGORITHMS = ("decision_tree", "random_forest", "logistic_regression", "naive_bayes", "linear_svm")
 SETTINGS = ("algo_name", "prep_auto", "tree_impurity_metric", "tree_max_depth", "forest_num_trees")
 DEFAULT_SEED = 42
-# The SVM ends when an iteration improves its loss by less than this share; the limit is never reached in practice.
-SVM_TOLERANCE, SVM_MAX_ITER = 1e-4, 10_000
+# The linear models end when an iteration improves their loss by less than a share; this limit is never reached in practice.
+MAX_ITER, SVM_TOLERANCE = 10_000, 1e-4
 
 
 def settings_by_model(settings: DataFrame) -> dict[str, dict[str, str]]:
@@ -212,10 +212,12 @@ def _fit_algorithm(algo, filled, settings, numeric, text, target, seed):
     try:
         if algo == "logistic_regression":
             lr = LogisticRegression(labelCol=target, featuresCol="features", family="binomial",
-                                    regParam=0.0, maxIter=100).fit(prepared)
+                                    regParam=0.0, maxIter=MAX_ITER).fit(prepared)
+            if lr.summary.totalIterations >= MAX_ITER:
+                raise RuntimeError(f"logistic regression hasn't converged after {MAX_ITER} iterations")
             return list(prep.stages), [lr]
         svm = LinearSVC(labelCol=target, featuresCol="features", rawPredictionCol="svm_raw",
-                        predictionCol="svm_prediction", maxIter=SVM_MAX_ITER, tol=SVM_TOLERANCE).fit(prepared)
+                        predictionCol="svm_prediction", maxIter=MAX_ITER, tol=SVM_TOLERANCE).fit(prepared)
         slicer = VectorSlicer(inputCol="svm_raw", outputCol="svm_margin", indices=[1])
         platt = LogisticRegression(labelCol=target, featuresCol="svm_margin", family="binomial",
                                    regParam=0.0).fit(slicer.transform(svm.transform(prepared)))

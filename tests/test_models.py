@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import functions as F
 
 from tabflow.models import train as TR
@@ -130,8 +131,8 @@ def _design(pdf, levels):
 
 def test_logistic_regression_is_the_likelihood_maximum(models, rows):
     model = models["glm"]
-    filler, encoder = model.stages[0], model.stages[1]
-    levels = encoder.getState()
+    filler, indexer = model.stages[0], next(s for s in model.stages if isinstance(s, StringIndexerModel))
+    levels = dict(zip(indexer.getInputCols(), indexer.labelsArray))
     build = filler.transform(build_rows(rows)).toPandas()
     x, y = _design(build, levels), build["survived"].to_numpy(dtype=float)
     beta = np.zeros(x.shape[1])
