@@ -5,7 +5,7 @@ word that is masked there. The sum of the log-probabilities of all words, each
 given both its sides, scores a document. The network predicts a leaf of a binary
 tree by the turns that lead to it: each of the most frequent words of the corpus has
 a leaf of its own, all others share leaves by their hash; within a leaf every word is
-as likely as it is frequent. The number of leaves grows with the root of the corpus.
+as likely as it is frequent. The number of leaves grows with the cube root of the corpus.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +30,14 @@ SIDES = (-2, -1, 1, 2)
 #: Each round masks one word in so many, beginning one word later than the round before, so that all words are masked once.
 ROUNDS = 3
 #: Words for each leaf that one task trains on, so that the networks sent grow no faster than the corpus.
-WORDS_PER_LEAF = 500
+WORDS_PER_LEAF = 300
+#: Words in one step of the training, and in one of the scoring.
+STEP = 4096
+#: So many nodes nearest the root are computed for all words at once; most turns are taken there.
+TOP = 128
 #: Networks are averaged in parts of so many values.
 PART = 8192
+NETWORK = "part int, branch int, masked long, network binary"
 
 
 class Vocabulary:
@@ -40,7 +46,7 @@ class Vocabulary:
     def __init__(self, counts: DataFrame):
         levels = sorted(((r.times, r.n) for r in counts.groupBy("times").agg(F.count("*").alias("n")).collect()), reverse=True)
         self.total = sum(times * n for times, n in levels)
-        self.shared = max(SHARED, 1 << (math.isqrt(self.total) // 4).bit_length())
+        self.shared = max(SHARED, 1 << int(2 * self.total ** (1 / 3)).bit_length())
         fitting = int(np.searchsorted(np.cumsum([n for _, n in levels]), LISTED * self.shared, "right"))
         listed = counts.filter(F.col("times") >= (levels[fitting - 1][0] if fitting else self.total + 1)).select("word", "times").toArrow()
         word, times = (listed.column(c).to_numpy().astype(np.int64) for c in ("word", "times"))
@@ -78,8 +84,9 @@ class Tree:
             up[[left, right]], turn[right] = len(odds), 1
             heapq.heappush(heap, (a + b, len(sizes) + len(odds)))
             odds.append(math.log(b / a))
+        # The tree grows towards its root, so the nodes that most words pass come last; they are numbered from there.
         #: Log-odds of the second turn at each node, whatever the words around.
-        self.odds = np.array(odds, np.float32)
+        self.odds = np.array(odds[::-1], np.float32)
         here = leaf = np.flatnonzero(sizes)
         way = [(leaf[:0], up[:0], turn[:0])]
         while len(leaf):
@@ -89,7 +96,7 @@ class Tree:
             here = len(sizes) + up[here]
         leaf, node, turn = map(np.concatenate, zip(*way))
         order = np.argsort(leaf, kind="stable")
-        self.node, self.turn = node[order].astype(np.int32), turn[order]
+        self.node, self.turn = (len(odds) - 1 - node[order]).astype(np.int32), turn[order]
         self.first = np.append(0, np.cumsum(np.bincount(leaf, minlength=len(sizes))))
 
     def ways(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,22 +135,39 @@ def both_sides(leaves: np.ndarray, text: np.ndarray, at: np.ndarray, edge: int)
     return np.where((sides == inside) & (text[inside] == text[at][:, None]), leaves[inside], edge)
 
 
-def forward(model: list[np.ndarray], sides: np.ndarray, owner: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    vectors, inner, nodes = model
-    seen = vectors[sides].reshape(len(sides), -1)
-    hidden = np.ones((len(sides), HIDDEN + 1), np.float32)
-    np.tanh(seen @ inner, out=hidden[:, :-1])
-    return seen, hidden, np.einsum("ij,ij->i", hidden[owner], nodes[node])
+def look(model: list[np.ndarray], sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of the words around each place, and what the network makes of them, with a constant 1 at the end."""
+    seen = model[0][sides].reshape(len(sides), -1)
+    hidden = np.ones((len(sides), HIDDEN + 1), seen.dtype)
+    np.tanh(seen @ model[1], out=hidden[:, :-1])
+    return seen, hidden
 
 
-def adjust(values: np.ndarray, past: np.ndarray, rows: np.ndarray, slopes: np.ndarray, rate: float) -> None:
-    """One Adagrad step on the named rows, which may repeat."""
-    order = np.argsort(rows, kind="stable")
-    rows = rows[order]
-    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-    step, rows = np.add.reduceat(slopes[order], first, axis=0), rows[first]
-    past[rows] += step * step
-    values[rows] -= rate * step / np.sqrt(past[rows])
+def turn_odds(nodes: np.ndarray, hidden: np.ndarray, owner: np.ndarray, node: np.ndarray, deep: np.ndarray) -> np.ndarray:
+    """Log-odds of the second turn at each node on the way; ``deep`` marks those beyond the first ``TOP``."""
+    odds = (hidden @ nodes[:TOP].T)[owner, np.where(deep, 0, node)]
+    odds[deep] = np.einsum("ij,ij->i", hidden[owner[deep]], nodes[node[deep]])
+    return odds
+
+
+def descend(values: np.ndarray, past: np.ndarray, slopes: np.ndarray, rate: float, rows=slice(None)) -> None:
+    """One Adagrad step on the named rows, all different."""
+    past[rows] += slopes * slopes
+    values[rows] -= rate * slopes / np.sqrt(past[rows])
+
+
+def sums(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every row that is named, once, and the sum of its slopes."""
+    if not len(rows):
+        return rows, slopes
+    # Numbers of 16 bits are sorted much faster.
+    order = np.argsort(rows.astype(np.uint16) if rows.max() < 1 << 16 else rows, kind="stable")
+    ranked, width = rows[order], slopes.shape[1]
+    first = np.append(True, ranked[1:] != ranked[:-1])
+    place = np.empty(len(rows), np.int64)
+    place[order] = np.cumsum(first) - 1
+    cells = (place[:, None] * width + np.arange(width)).ravel()
+    return ranked[first], np.bincount(cells, slopes.ravel()).astype(np.float32).reshape(-1, width)
 
 
 def learn(model: list[np.ndarray], sides: np.ndarray, ways: tuple[np.ndarray, np.ndarray, np.ndarray], past: list[np.ndarray],
@@ -152,22 +176,42 @@ def learn(model: list[np.ndarray], sides: np.ndarray, ways: tuple[np.ndarray, np
     owner, node, turn = ways
     if not len(node):
         return
-    seen, hidden, logits = forward(model, sides, owner, node)
-    error = (1 / (1 + np.exp(-np.clip(logits, -60, 60))) - turn)[:, None]
-    # Every word has a way of at least one node, and they stand in the order of the words.
-    back = np.add.reduceat(error * model[2][node, :-1], np.flatnonzero(np.append(True, owner[1:] != owner[:-1])), axis=0)
+    (seen, hidden), deep, nodes = look(model, sides), node >= TOP, model[2]
+    error = 1 / (1 + np.exp(-np.clip(turn_odds(nodes, hidden, owner, node, deep), -60, 60))) - turn
+    top = np.zeros((len(sides), len(nodes[:TOP])), np.float32)
+    top[owner[~deep], node[~deep]] = error[~deep]
+    back = top @ nodes[:TOP, :-1]
+    owner, node, error = owner[deep], node[deep], error[deep, None]
+    places, further = sums(owner, error * nodes[node, :-1])
+    back[places] += further
     back *= 1 - hidden[:, :-1] ** 2
-    adjust(model[2], past[2], node, error * hidden[owner], rate)
+    rows, slopes = sums(node, error * hidden[owner])
+    descend(nodes, past[2], slopes, rate, rows)
+    descend(nodes[:TOP], past[2][:TOP], top.T @ hidden, rate)
     to_vectors = (back @ model[1].T).reshape(-1, DIMENSIONS)
-    adjust(model[1], past[1], np.arange(len(model[1])), seen.T @ back, rate)
-    adjust(model[0], past[0], sides.ravel(), to_vectors, rate)
+    descend(model[1], past[1], seen.T @ back, rate)
+    rows, slopes = sums(sides.ravel(), to_vectors)
+    descend(model[0], past[0], slopes, rate, rows)
+
+
+def on_grid(x: np.ndarray, bits: int = 16) -> np.ndarray:
+    """Rounded so that sums of products are exact, and thus the same in whatever order they are added."""
+    return np.round(x.astype(np.float64) * 2.0 ** bits) / 2.0 ** bits
+
+
+def log_chances(model: list[np.ndarray], sides: np.ndarray, ways: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """Log-probability of each leaf between its surroundings; ``model`` lies on the grid."""
+    owner, node, turn = ways
+    odds = turn_odds(model[2], on_grid(look(model, sides)[1]), owner, node, node >= TOP)
+    return -np.bincount(owner, on_grid(np.logaddexp(0, np.where(turn, -odds, odds)), 32), minlength=len(sides))
 
 
 def mean_network(parts: pa.Table) -> pa.Table:
-    """The mean of one part of all networks, weighted by their masked words."""
+    """The mean of one part of several networks, weighted by their masked words."""
     masked = parts.column("masked").to_numpy()
     mean = sum(n * np.frombuffer(v.as_buffer(), np.float32) for n, v in zip(masked / masked.sum(), parts.column("network")))
-    return pa.table({"part": parts.column("part")[:1], "network": pa.array([mean.astype(np.float32).tobytes()], pa.binary())})
+    return pa.table({"part": parts.column("part")[:1], "branch": parts.column("branch")[:1], "masked": pa.array([masked.sum()], pa.int64()),
+                     "network": pa.array([mean.astype(np.float32).tobytes()], pa.binary())})
 
 
 def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -220,6 +264,7 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     values = start_values(edge, tree)
     tasks = max(1, vocabulary.total // (WORDS_PER_LEAF * max(1, edge)))
+    branches = math.isqrt(tasks)
     for turn in range(ROUNDS):
         def train(batches: Iterable[pa.RecordBatch], start=values, turn=turn) -> Iterator[pa.RecordBatch]:
             model, masked = unpack(start, edge), 0
@@ -227,30 +272,30 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
             for part in slices(batches, "leaves"):
                 leaves, text = read(part)
                 at = masked_places(len(leaves), turn)
-                for some in np.array_split(np.random.default_rng(turn).permutation(at), max(1, len(at) // 1024)):
+                for some in np.array_split(np.random.default_rng(turn).permutation(at), max(1, len(at) // STEP)):
                     if len(some):
                         learn(model, both_sides(leaves, text, some, edge), tree.ways(leaves[some]), past)
                 masked += len(at)
             if masked:
-                network = np.concatenate([x.ravel() for x in model])
+                network, branch = np.concatenate([x.ravel() for x in model]), TaskContext.get().partitionId() % branches
                 for part, low in enumerate(range(0, len(network), PART)):
-                    yield pa.record_batch({"part": pa.array([part], pa.int32()), "masked": [masked], "network": [network[low:low + PART].tobytes()]})
+                    yield pa.record_batch({"part": pa.array([part], pa.int32()), "branch": pa.array([branch], pa.int32()), "masked": [masked],
+                                           "network": [network[low:low + PART].tobytes()]})
 
-        mean = (encoded.select("leaves").coalesce(tasks).mapInArrow(train, "part int, masked long, network binary")
-                .groupBy("part").applyInArrow(mean_network, "part int, network binary").toArrow().sort_by("part"))
+        # Averaged in two steps, no group holds more networks than the root of their number.
+        mean = (encoded.select("leaves").coalesce(tasks).mapInArrow(train, NETWORK).groupBy("part", "branch").applyInArrow(mean_network, NETWORK)
+                .groupBy("part").applyInArrow(mean_network, NETWORK).select("part", "network").toArrow().sort_by("part"))
         if len(mean):
             values = np.frombuffer(b"".join(mean.column("network").to_pylist()), np.float32)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = unpack(values, edge)
+        model = [on_grid(x) for x in unpack(values, edge)]
         for part in slices(batches, "leaves"):
             leaves, text = read(part)
             logs = np.zeros(len(leaves))
-            for low in range(0, len(leaves), 2048):
-                at = np.arange(low, min(low + 2048, len(leaves)))
-                owner, node, turn = tree.ways(leaves[at])
-                logits = forward(model, both_sides(leaves, text, at, edge), owner, node)[2]
-                logs[at] = -np.bincount(owner, np.log1p(np.exp(np.minimum(80, np.where(turn, -logits, logits)))), minlength=len(at))
+            for low in range(0, len(leaves), STEP):
+                at = np.arange(low, min(low + STEP, len(leaves)))
+                logs[at] = log_chances(model, both_sides(leaves, text, at, edge), tree.ways(leaves[at]))
             n = np.bincount(text, minlength=part.num_rows)
             total = np.bincount(text, logs, minlength=part.num_rows) + part.column("share").to_numpy()
             yield pa.RecordBatch.from_arrays([part.column("row"), part.column("id"), pa.array(n), pa.array(total)], ["row", "id", "n_words", "known"])
