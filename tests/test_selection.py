@@ -11,11 +11,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tabflow.models.train import predict, settings_by_model, train_model
 from tabflow.operators.evaluate import ranking_quality
 from tabflow.operators.running import running_sums
+from tabflow.operators.split import build_rows, holdout_rows
 from tabflow.plans import modelling, selection
 from tabflow.plans.common import stored
-from tabflow.sources.tables import fingerprint, read_log
+from tabflow.sources.tables import fingerprint, read_log, read_table
 from tabflow.streaming import scoring as SS
 
 
@@ -66,6 +68,38 @@ def test_cross_validation(spark, other_dir):
     assert {r.model_name for r in got if r["rank"] == 1} == {best.model_name}
 
 
+def test_tuning_is_blind_to_the_test_rows(spark, odd_dir):
+    labelled = spark.read.parquet(f"{odd_dir}/passengers.parquet").filter("survived IN (0, 1)")
+    settings = {"tree_model": {"algo_name": "decision_tree"}, "forest_model": {"algo_name": "random_forest", "tree_max_depth": "2"},
+                "bayes_model": {"algo_name": "naive_bayes"}}
+    tried = {"decision_tree": ("tree_max_depth", (1, 3)), "random_forest": ("forest_num_trees", (2, 4))}
+    got = {(r.model_name, r.setting_value): r for r in selection.tune_settings(spark, labelled, settings, tried).collect()}
+    assert set(got) == {("tree_model", "1"), ("tree_model", "3"), ("forest_model", "2"), ("forest_model", "4")}
+    # Every fold by itself, with a model trained from the raw rows.
+    build, fold = build_rows(labelled), F.expr("conv(substr(md5(concat('0:', passenger_id)), 1, 8), 16, 10) % 5")
+    for depth in ("1", "3"):
+        shares = []
+        for k in range(5):
+            model = train_model(build.filter(fold != k), {**settings["tree_model"], "tree_max_depth": depth})
+            found = predict(model, build.filter(fold == k).withColumn("passenger_id", F.struct("passenger_id", "survived"))).collect()
+            shares.append(sum(r.passenger_id.survived == r.predicted_value for r in found) / len(found))
+        assert math.isclose(got["tree_model", depth].mean_accuracy, sum(shares) / 5)
+    for name in ("tree_model", "forest_model"):
+        mine = [r for r in got.values() if r.model_name == name]
+        best = min(mine, key=lambda r: (-r.mean_accuracy, int(r.setting_value)))
+        assert [r for r in mine if r.chosen] == [best] == [r for r in mine if r.test_accuracy is not None]
+    tuned = settings_by_model(read_table(spark, stored(spark, *selection.TUNED)))
+    best = next(r for r in got.values() if r.chosen and r.model_name == "tree_model")
+    assert tuned == {**settings, "tree_model": {"algo_name": "decision_tree", "tree_max_depth": best.setting_value},
+                     "forest_model": tuned["forest_model"]}
+    # Made up: every test row's target turned round.
+    turned = build.unionByName(holdout_rows(labelled).withColumn("survived", 1 - F.col("survived")))
+    again = {(r.model_name, r.setting_value): r for r in selection.tune_settings(spark, turned, settings, tried).collect()}
+    for key, r in got.items():
+        assert (again[key].mean_accuracy, again[key].chosen) == (r.mean_accuracy, r.chosen)
+        assert r.test_accuracy is None or math.isclose(again[key].test_accuracy, 1 - r.test_accuracy)
+
+
 def test_fingerprint_knows_content_but_not_order(spark):
     rows = spark.createDataFrame([(1, None, "a"), (2, "b", None), (2, "b", None)], "x int, y string, z string")
     assert fingerprint(rows) == fingerprint(rows.orderBy(F.desc("x")).repartition(3).select("z", "x", "y"))
