@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 import random
@@ -112,6 +113,25 @@ def test_packing_parts_near_copies(spark, scratch):
     assert len(held) == len(set(held)) == 42
 
 
+def test_near_groups_equal_all_pairs():
+    # Made-up texts: a chain whose ends are far apart, copies near the limit, equal, short and empty texts.
+    pick, texts = random.Random(8), ["", None, "a", "a", "A b", " ", "one two three four five six"]
+    for seed in range(6):
+        text = words(prose(seed, 60))
+        for _ in range(25):
+            texts.append(" ".join(text))
+            text = list(text if pick.random() < 0.5 else words(prose(seed, 60)))
+            text[pick.randrange(60)] = f"new{pick.randrange(1000)}"
+    for n in (1, 3, 5):
+        sets = [{tuple(w[i:i + n]) for i in range(max(1, len(w) - n + 1))} if (w := words((t or "").lower())) else set() for t in texts]
+        wanted = list(range(len(texts)))
+        for i, j in itertools.combinations(range(len(texts)), 2):
+            if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                wanted = [wanted[i] if g == wanted[j] else g for g in wanted]
+        got = packing.near_groups(pa.array(texts), n).tolist()
+        assert len(set(got)) == len(set(wanted)) == len(set(zip(got, wanted))) < len(texts)
+
+
 def test_pieces_equal_the_library_and_cover_the_text(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=path)
