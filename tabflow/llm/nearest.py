@@ -3,7 +3,9 @@
 A tree splits the space by random directions at the median of a sample, down to
 its leaves; every vector of the table is put into one leaf of each tree. A query
 walks all trees at once with one priority queue, nearest split first, until it has
-visited enough leaves. The vectors of those leaves are then ranked exactly.
+visited enough leaves. The vectors of those leaves are then ranked exactly. How many
+leaves are enough is measured on sampled queries, so data that form clusters, and larger
+tables, need a smaller share of them.
 """
 
 from __future__ import annotations
@@ -21,9 +23,9 @@ from tabflow.llm.staging import stage
 TREES = 8
 #: Trees are fitted to a sample of at most this many vectors, and every vector is indexed.
 SAMPLE = 20_000
-#: Share of all leaves that a query visits, and the least number.
-VISITED, LEAST_VISITED = 1.0, 40
-#: Vectors of a leaf that one task ranks at once.
+#: A query visits as many leaves as find this share of the nearest vectors for so many sampled queries, and at least so many.
+WANTED_RECALL, TRIALS, LEAST_VISITED = 0.96, 300, 40
+#: Vectors of a leaf, and queries, that meet at once.
 BLOCK = 5_000
 
 
@@ -58,11 +60,10 @@ class Forest:
                 out[:, tree] = 2 * node + 1 + right
         return out
 
-    def search(self, vector: np.ndarray) -> list[tuple[int, int]]:
-        """(tree, leaf) in the order of one queue over all trees."""
+    def search(self, vector: np.ndarray, wanted: int) -> list[tuple[int, int]]:
+        """The first ``wanted`` leaves as (tree, leaf), in the order of one queue over all trees."""
         margins = self.directions @ vector - self.medians
         queue, out = [(0.0, tree, 0) for tree in range(TREES)], []
-        wanted = max(LEAST_VISITED, int(VISITED * 2**self.depth))
         while queue and len(out) < wanted:
             away, tree, node = heapq.heappop(queue)
             while node < margins.shape[1]:
@@ -73,6 +74,19 @@ class Forest:
             out.append((tree, node))
         return out
 
+    def leaves_needed(self, points: np.ndarray, queries: np.ndarray, k: int) -> int:
+        """So many leaves that a search finds the wanted share of each query's ``k`` nearest ``points``, itself aside."""
+        held, turns, length = self.leaves(points), [np.zeros(0)], np.linalg.norm(points[:, :-1], axis=1)
+        for query in queries:
+            turn = np.zeros((TREES, 2 ** (self.depth + 1)))
+            for place, leaf in enumerate(self.search(query, TREES * 2**self.depth)):
+                turn[leaf] = place
+            score = points @ query
+            # The query itself, and others in exactly its direction, would make the search look too easy.
+            score[score > (1 - 1e-9) * length] = -np.inf
+            turns.append(turn[np.arange(TREES), held[np.argsort(-score)[:k]]].min(1))
+        return max(LEAST_VISITED, int(np.quantile(np.concatenate(turns), WANTED_RECALL)) + 1 if len(queries) else 0)
+
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str = "vec_id",
             vector_column: str = "embedding") -> DataFrame:
@@ -106,7 +120,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
         last = np.zeros(len(x)) if query else np.sqrt(np.maximum(longest - (x * x).sum(1), 0))
         return np.column_stack([x, last]) / np.sqrt(longest)
 
-    forest = Forest(lifted(sample, False))
+    def direction(x: np.ndarray) -> np.ndarray:
+        return lifted(x * (np.sqrt(longest) / np.linalg.norm(x, axis=1))[:, None], True)
+
+    points, asking = lifted(sample, False), usable(queries).filter(F.size("vector") == width[0])
+    forest = Forest(points)
+    trials = [r[0] for r in asking.select("vector").orderBy(F.xxhash64("vector", "id")).limit(TRIALS).collect()]
+    # Of the k nearest rows, the sample holds about its share of the table.
+    among = max(1, round(k * len(sample) / distinct.count()))
+    wanted = forest.leaves_needed(points, direction(np.array(trials).reshape(-1, width[0])), among)
 
     def index(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
@@ -117,18 +139,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
 
     def ask(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            for query, vector in zip(f.id, f.vector):
-                norm = np.linalg.norm(vector)
-                places = forest.search(lifted(vector[None] * (np.sqrt(longest) / norm), True)[0])
-                yield pd.DataFrame({"tree": [t for t, _ in places], "leaf": [x for _, x in places], "query_id": query,
-                                    "vector": [vector] * len(places)})
+            if len(f):
+                places = [forest.search(x, wanted) for x in direction(np.stack(f.vector))]
+                yield pd.DataFrame({"query_id": f.id, "vector": f.vector, "trees": [[t for t, _ in p] for p in places],
+                                    "leaves": [[x for _, x in p] for p in places]})
 
     indexed = stage(distinct.mapInPandas(index, f"tree int, leaf long, ids array<{kind}>, vector array<double>"), "leaves")
-    blocks = stage(indexed.groupBy("tree", "leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "leaf-sizes")
-    asked = usable(queries).filter(F.size("vector") == width[0]).mapInPandas(
-        ask, f"tree int, leaf long, query_id {kind}, vector array<double>")
-    asked = asked.join(blocks, ["tree", "leaf"]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
-    held = indexed.join(blocks, ["tree", "leaf"]).withColumn("block", F.pmod(F.hash("vector"), F.col("blocks"))).drop("blocks")
+    asked = stage(asking.mapInPandas(ask, f"query_id {kind}, vector array<double>, trees array<int>, leaves array<long>"), "queries")
+    asked = asked.select("query_id", "vector", F.explode(F.arrays_zip("trees", "leaves")).alias("place")).select(
+        F.col("place.trees").alias("tree"), F.col("place.leaves").alias("leaf"), "query_id", "vector")
+    # Each leaf's rows and its queries are cut into blocks; every block of rows meets every block of queries.
+    blocks = lambda rows, name: rows.groupBy("tree", "leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+    sizes = stage(blocks(indexed, "blocks").join(blocks(asked, "parts"), ["tree", "leaf"]), "leaf-sizes")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    asked = asked.join(sizes, ["tree", "leaf"]).select(
+        "tree", "leaf", "query_id", "vector", F.pmod(F.hash("query_id"), "parts").alias("part"), every("blocks").alias("block"))
+    held = indexed.join(sizes, ["tree", "leaf"]).select(
+        "tree", "leaf", "ids", "vector", F.pmod(F.hash("vector"), "blocks").alias("block"), every("parts").alias("part"))
 
     def rank(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(rows):
@@ -141,8 +168,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
             out += sorted(found, key=lambda r: (-r[2], r[1]))[:k]
         return pd.DataFrame(out, columns=["query_id", "id", "score"])
 
-    found = (asked.groupBy("tree", "leaf", "block")
-             .cogroup(held.select(*[F.col(c).alias(c) for c in held.columns]).groupBy("tree", "leaf", "block"))
+    found = (asked.groupBy("tree", "leaf", "block", "part")
+             .cogroup(held.select(*[F.col(c).alias(c) for c in held.columns]).groupBy("tree", "leaf", "block", "part"))
              .applyInPandas(rank, f"query_id {kind}, id {kind}, score double").groupBy("query_id", "id").agg(F.max("score").alias("score")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

@@ -149,6 +149,27 @@ def test_toxicity_finds_misspelt_words():
     assert scores[0] > 0.7 > scores[1] and 0 <= scores[2] == scores[3] <= 1
 
 
+def test_nearest_finds_most_and_reads_little(spark):
+    # Made-up vectors in 400 clusters, one of which holds a tenth of them.
+    pick = np.random.default_rng(6)
+    cluster = np.where(pick.random(20_000) < 0.1, 0, pick.integers(0, 400, 20_000))
+    vectors = pick.normal(size=(400, 16))[cluster] + pick.normal(size=(20_000, 16)) * 0.15
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest.nearest(df, df.filter("vec_id % 50 = 0"), 10).collect()
+    found = 0
+    for q in range(0, 20_000, 50):
+        score = vectors @ vectors[q]
+        score[q] = -np.inf
+        found += len(set(np.argsort(-score)[:10].tolist()) & {r.vec_id for r in got if r.query_id == q})
+    assert len(got) == 4000 and found >= 0.9 * 4000
+    points = vectors / np.linalg.norm(vectors, axis=1).max()
+    points = np.column_stack([points, np.sqrt(np.maximum(1 - (points**2).sum(1), 0))])
+    queries = np.column_stack([vectors[:100] / np.linalg.norm(vectors[:100], axis=1)[:, None], np.zeros(100)])
+    forest = nearest.Forest(points)
+    # Each leaf has one of 2**depth parts of the table.
+    assert forest.leaves_needed(points, queries, 10) < 0.5 * 2**forest.depth
+
+
 def test_nearest_equals_brute_force_on_a_small_table(spark):
     pick = random.Random(4)
     vectors = [(i, [pick.gauss(0, 1) for _ in range(8)]) for i in range(60)]
