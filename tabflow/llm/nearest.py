@@ -160,11 +160,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
     def rank(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(rows):
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
-        matrix, out = np.stack(rows.vector), []
+        matrix, ids, out = np.stack(rows.vector), rows.ids.to_numpy(), []
         for query, vector in zip(queries.query_id, queries.vector):
             score = (matrix * vector).sum(1)
             best = np.flatnonzero(score >= np.partition(score, -k - 1)[-k - 1]) if len(score) > k + 1 else np.arange(len(score))
-            found = [(query, i, score[b]) for b in best for i in rows.ids.iloc[b] if i != query]
+            found = [(query, i, score[b]) for b in best for i in ids[b] if i != query]
             out += sorted(found, key=lambda r: (-r[2], r[1]))[:k]
         return pd.DataFrame(out, columns=["query_id", "id", "score"])
 
