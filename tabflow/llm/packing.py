@@ -64,7 +64,7 @@ def near_groups(texts: pa.Array, words: int = 5, percent: int = 80) -> np.ndarra
     hundredths of the size of the union. Texts without words have a number of their own.
     """
     batch = pa.RecordBatch.from_arrays([texts], ["text"])
-    parts = [shingle_sets(part.column("text"), words) for part in slices([batch])]
+    parts = [shingle_sets(part.column("text"), words) for part in slices([batch], max_bytes=1_000_000)]
     shingles, sizes = (np.concatenate(x) for x in zip(*parts))
     group, owner = np.arange(len(sizes)), np.repeat(np.arange(len(sizes)), sizes)
     _, kind, count = np.unique(shingles, return_inverse=True, return_counts=True)

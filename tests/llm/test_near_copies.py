@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabflow.llm import near_dedup
@@ -62,3 +66,19 @@ def test_rows_that_share_an_id_are_linked_by_their_own_texts(spark, turned):
     rows = [(i, t) for i, t in enumerate(one)] + [(i, t) for i, t in enumerate(other)]
     got = near_dedup.near_copies(spark.createDataFrame(rows[::-1] if turned else rows, "doc_id long, text string"), words=2).collect()
     assert len(got) == 8 and all(r.component_id == 0 for r in got)
+
+
+def test_sketching_many_long_texts_takes_little_memory():
+    # Made-up texts, 8 MB in all, in one batch.
+    text = [" ".join(f"w{(k * 7919 + i) % 90_000}" for i in range(14_000)) for k in range(90)]
+    number = SimpleNamespace(dataType=SimpleNamespace(simpleString=lambda: "long"))
+    docs = SimpleNamespace(schema={"id": number}, mapInArrow=lambda function, schema: function)
+    batch = pa.record_batch({"id": np.arange(90), "print": np.arange(90), "text": text})
+    sketch = near_dedup.sketch_documents(docs, 5)
+    tracemalloc.start()
+    try:
+        found = sum(part.num_rows for part in sketch(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 90 and peak < 100e6, peak
