@@ -31,8 +31,8 @@ SIDES = (-2, -1, 1, 2)
 ROUNDS = 3
 #: Words for each leaf that one task trains on, so that the networks sent grow no faster than the corpus.
 WORDS_PER_LEAF = 300
-#: Words in one step of the training, and in one of the scoring.
-STEP = 4096
+#: Words in one step of the training, and in one of the scoring; the latter are as few as a processor's cache holds.
+STEP, SCORED = 4096, 1024
 #: So many nodes nearest the root are computed for all words at once; most turns are taken there.
 TOP = 128
 #: Networks are averaged in parts of so many values.
@@ -137,23 +137,39 @@ def both_sides(leaves: np.ndarray, text: np.ndarray, at: np.ndarray, edge: int)
 
 def look(model: list[np.ndarray], sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Vectors of the words around each place, and what the network makes of them, with a constant 1 at the end."""
-    seen = model[0][sides].reshape(len(sides), -1)
+    seen = model[0].take(sides, axis=0).reshape(len(sides), -1)
     hidden = np.ones((len(sides), HIDDEN + 1), seen.dtype)
     np.tanh(seen @ model[1], out=hidden[:, :-1])
     return seen, hidden
 
 
-def turn_odds(nodes: np.ndarray, hidden: np.ndarray, owner: np.ndarray, node: np.ndarray, deep: np.ndarray) -> np.ndarray:
-    """Log-odds of the second turn at each node on the way; ``deep`` marks those beyond the first ``TOP``."""
-    odds = (hidden @ nodes[:TOP].T)[owner, np.where(deep, 0, node)]
-    odds[deep] = np.einsum("ij,ij->i", hidden[owner[deep]], nodes[node[deep]])
-    return odds
+class Turns:
+    """Log-odds of the second turn at each node on the way: those among the first ``TOP``, then the deeper ones.
+
+    ``near`` and ``deep`` are the places of either kind, ``cells`` those of the near ones in a table of
+    all words and first nodes; ``hidden`` and ``nodes`` are the rows that meet at the deeper ones.
+    """
+
+    def __init__(self, nodes: np.ndarray, hidden: np.ndarray, owner: np.ndarray, node: np.ndarray):
+        beyond = node >= TOP
+        self.near, self.deep = np.flatnonzero(~beyond), np.flatnonzero(beyond)
+        table = hidden @ nodes[:TOP].T
+        self.cells = owner.take(self.near) * table.shape[1] + node.take(self.near)
+        self.hidden, self.nodes = hidden.take(owner.take(self.deep), axis=0), nodes.take(node.take(self.deep), axis=0)
+        self.odds = np.empty(len(node), table.dtype)
+        self.odds[self.near] = table.ravel().take(self.cells)
+        self.odds[self.deep] = np.einsum("ij,ij->i", self.hidden, self.nodes)
 
 
 def descend(values: np.ndarray, past: np.ndarray, slopes: np.ndarray, rate: float, rows=slice(None)) -> None:
     """One Adagrad step on the named rows, all different."""
-    past[rows] += slopes * slopes
-    values[rows] -= rate * slopes / np.sqrt(past[rows])
+    if isinstance(rows, slice):
+        past[rows] += slopes * slopes
+        values[rows] -= rate * slopes / np.sqrt(past[rows])
+    else:
+        seen = past.take(rows, axis=0) + slopes * slopes
+        past[rows] = seen
+        values[rows] = values.take(rows, axis=0) - rate * slopes / np.sqrt(seen)
 
 
 def sums(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,12 +178,22 @@ def sums(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return rows, slopes
     # Numbers of 16 bits are sorted much faster.
     order = np.argsort(rows.astype(np.uint16) if rows.max() < 1 << 16 else rows, kind="stable")
-    ranked, width = rows[order], slopes.shape[1]
-    first = np.append(True, ranked[1:] != ranked[:-1])
-    place = np.empty(len(rows), np.int64)
-    place[order] = np.cumsum(first) - 1
-    cells = (place[:, None] * width + np.arange(width)).ravel()
-    return ranked[first], np.bincount(cells, slopes.ravel()).astype(np.float32).reshape(-1, width)
+    ranked = rows.take(order)
+    first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+    times = np.diff(np.append(first, len(rows)))
+    most = np.argsort(-times, kind="stable")
+    first, times = first.take(most), times.take(most)
+    named, total = ranked.take(first), np.empty((len(first), slopes.shape[1]))
+    # The few rows named most often are summed one by one, all others together: their first slopes, their second ones, and so on.
+    few = np.count_nonzero(times > np.arange(len(times)))
+    for row in range(few):
+        total[row] = slopes.take(order[first[row]:first[row] + times[row]], axis=0).astype(np.float64).sum(0)
+    first, times, rest = first[few:], times[few:], total[few:]
+    rest[:] = slopes.take(order.take(first), axis=0)
+    for turn in range(1, times[0] if len(times) else 0):
+        n = np.searchsorted(-times, -turn)
+        rest[:n] += slopes.take(order.take(first[:n] + turn), axis=0)
+    return named, total.astype(np.float32)
 
 
 def learn(model: list[np.ndarray], sides: np.ndarray, ways: tuple[np.ndarray, np.ndarray, np.ndarray], past: list[np.ndarray],
@@ -176,16 +202,17 @@ def learn(model: list[np.ndarray], sides: np.ndarray, ways: tuple[np.ndarray, np
     owner, node, turn = ways
     if not len(node):
         return
-    (seen, hidden), deep, nodes = look(model, sides), node >= TOP, model[2]
-    error = 1 / (1 + np.exp(-np.clip(turn_odds(nodes, hidden, owner, node, deep), -60, 60))) - turn
+    (seen, hidden), nodes = look(model, sides), model[2]
+    turns = Turns(nodes, hidden, owner, node)
+    error = 1 / (1 + np.exp(-np.clip(turns.odds, -60, 60))) - turn
     top = np.zeros((len(sides), len(nodes[:TOP])), np.float32)
-    top[owner[~deep], node[~deep]] = error[~deep]
+    top.ravel()[turns.cells] = error.take(turns.near)
     back = top @ nodes[:TOP, :-1]
-    owner, node, error = owner[deep], node[deep], error[deep, None]
-    places, further = sums(owner, error * nodes[node, :-1])
+    owner, node, error = owner.take(turns.deep), node.take(turns.deep), error.take(turns.deep)[:, None]
+    places, further = sums(owner, error * turns.nodes[:, :-1])
     back[places] += further
     back *= 1 - hidden[:, :-1] ** 2
-    rows, slopes = sums(node, error * hidden[owner])
+    rows, slopes = sums(node, error * turns.hidden)
     descend(nodes, past[2], slopes, rate, rows)
     descend(nodes[:TOP], past[2][:TOP], top.T @ hidden, rate)
     to_vectors = (back @ model[1].T).reshape(-1, DIMENSIONS)
@@ -202,8 +229,13 @@ def on_grid(x: np.ndarray, bits: int = 16) -> np.ndarray:
 def log_chances(model: list[np.ndarray], sides: np.ndarray, ways: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
     """Log-probability of each leaf between its surroundings; ``model`` lies on the grid."""
     owner, node, turn = ways
-    odds = turn_odds(model[2], on_grid(look(model, sides)[1]), owner, node, node >= TOP)
-    return -np.bincount(owner, on_grid(np.logaddexp(0, np.where(turn, -odds, odds)), 32), minlength=len(sides))
+    if not len(node):
+        return np.zeros(len(sides))
+    odds = Turns(model[2], on_grid(look(model, sides)[1]), owner, node).odds
+    against = np.where(turn, -odds, odds)
+    # The chance is the product of 1 / (1 + exp(against)) on the way; factors between 1 and 2 need one logarithm for each word.
+    factors = np.multiply.reduceat(1 + np.exp(-np.abs(against)), np.flatnonzero(np.append(True, owner[1:] != owner[:-1])))
+    return -on_grid(np.bincount(owner, np.maximum(against, 0), minlength=len(sides)) + np.log(factors), 32)
 
 
 def mean_network(parts: pa.Table) -> pa.Table:
@@ -293,8 +325,8 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
         for part in slices(batches, "leaves"):
             leaves, text = read(part)
             logs = np.zeros(len(leaves))
-            for low in range(0, len(leaves), STEP):
-                at = np.arange(low, min(low + STEP, len(leaves)))
+            for low in range(0, len(leaves), SCORED):
+                at = np.arange(low, min(low + SCORED, len(leaves)))
                 logs[at] = log_chances(model, both_sides(leaves, text, at, edge), tree.ways(leaves[at]))
             n = np.bincount(text, minlength=part.num_rows)
             total = np.bincount(text, logs, minlength=part.num_rows) + part.column("share").to_numpy()

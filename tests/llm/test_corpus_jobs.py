@@ -7,6 +7,7 @@ import json
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -205,6 +206,21 @@ def test_training_masks_every_word_once():
     assert sorted(np.concatenate(places)) == list(range(50))
 
 
+def test_slopes_of_a_row_are_summed_without_copies_of_all():
+    random = np.random.default_rng(1)
+    rows, slopes = random.zipf(1.5, 20_000) % 3000, random.normal(size=(20_000, 33)).astype(np.float32)
+    wanted = np.zeros((3000, 33))
+    np.add.at(wanted, rows, slopes)
+    tracemalloc.start()
+    try:
+        named, total = pseudo_likelihood.sums(rows, slopes)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sorted(named) == sorted(set(rows)) and np.array_equal(total, wanted[named].astype(np.float32))
+    assert peak < 2 * slopes.nbytes, peak
+
+
 def test_tool_calls(spark):
     # Made-up calls: a chain, a cycle and faulty arguments.
     calls = spark.createDataFrame([(1, "b", "a", "t", '{"n":"x"}'), (1, "a", None, "t", '{"s":"q\\"","n":2}'),
