@@ -2,7 +2,8 @@
 
 Jobs never pick a machine-local folder themselves: stored tables, models and
 stream progress go under the workspace (``tabflow.workspace`` or, when unset,
-the SQL warehouse), which on a cluster must be set to shared storage.
+the SQL warehouse or else ``spark.checkpoint.dir``), which on a cluster must be
+set to shared storage.
 """
 
 from __future__ import annotations
@@ -45,14 +46,20 @@ def build_session(master: str | None = None, app_name: str = "tabflow",
 
 
 def workspace(spark: SparkSession) -> str:
-    """Root folder for stored tables, models and stream progress."""
+    """Root folder for stored tables, models and stream progress.
+
+    An unset warehouse lies where the process was started, a folder that executors may neither
+    see nor write to; then the checkpoint folder, which they must share anyway, is used if there is one.
+    """
     root = spark.conf.get(WORKSPACE_KEY, None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        unset = warehouse.removeprefix("file:").rstrip("/") == os.path.join(os.getcwd(), "spark-warehouse")
-        if unset and not spark.sparkContext.master.startswith("local"):
-            raise ValueError(f"set {WORKSPACE_KEY} to a folder that all executors share")
-        root = os.path.join(warehouse, "tabflow")
+        shared = spark.conf.get("spark.sql.warehouse.dir")
+        if shared.removeprefix("file:").rstrip("/") == os.path.join(os.getcwd(), "spark-warehouse"):
+            checkpoints = spark.conf.get("spark.checkpoint.dir", None)
+            if not checkpoints and not spark.sparkContext.master.startswith("local"):
+                raise ValueError(f"set {WORKSPACE_KEY} to a folder that all executors share")
+            shared = checkpoints or shared
+        root = os.path.join(shared, "tabflow")
     return root.rstrip("/")
 
 

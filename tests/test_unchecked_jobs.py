@@ -56,6 +56,16 @@ def test_a_cluster_needs_a_shared_workspace():
         workspace(session("yarn"))
 
 
+@pytest.mark.parametrize("master", ["local[4]", "yarn"])
+def test_results_go_to_the_checkpoint_folder_when_no_warehouse_is_set(master):
+    def session(warehouse):
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse, "spark.checkpoint.dir": "hdfs:///checkpoints/"},
+                               sparkContext=SimpleNamespace(master=master))
+
+    assert workspace(session(f"file:{os.getcwd()}/spark-warehouse")) == "hdfs:///checkpoints/tabflow"
+    assert workspace(session("hdfs:///warehouse")) == "hdfs:///warehouse/tabflow"
+
+
 def test_prepared_features_per_algorithm(spark, odd_dir):
     prepared = modelling.auto_prepare_features(spark, odd_dir)
     build = build_rows(labelled_only(spark.read.parquet(f"{odd_dir}/passengers.parquet"))).count()
