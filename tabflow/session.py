@@ -3,16 +3,23 @@
 Jobs never pick a machine-local folder themselves: stored tables, models and
 stream progress go under the workspace (``tabflow.workspace`` or, when unset,
 the SQL warehouse or else ``spark.checkpoint.dir``), which on a cluster must be
-set to shared storage.
+set to shared storage. Only where an unset workspace can't be written to, a session
+uses its own checkpoint folder.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+import warnings
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 WORKSPACE_KEY = "tabflow.workspace"
+#: Where a session without that setting keeps its results, once it has been tried.
+TRIED_KEY = "tabflow.workspace.tried"
 
 
 def build_session(master: str | None = None, app_name: str = "tabflow",
@@ -63,6 +70,34 @@ def workspace(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def workspace_path(spark: SparkSession, *parts: str) -> str:
-    return "/".join([workspace(spark), *parts])
+def can_store(spark: SparkSession, root: str) -> bool:
+    """Whether executors can write below ``root`` and the session can read it back."""
+    path = f"{root}/sessions/{uuid.uuid4().hex}"
+    try:
+        spark.range(1).write.parquet(path)
+        return spark.read.schema("id long").parquet(path).count() == 1
+    except (Py4JError, PySparkException):
+        return False
+
+
+def usable_workspace(spark: SparkSession) -> str:
+    """The workspace, or a folder of this session's own where the workspace can't be written to.
+
+    Without a setting, everyone on the cluster shares one workspace, and it belongs to whoever stored
+    a result first. Others then keep theirs in the folder that Spark makes for each session in
+    ``spark.checkpoint.dir``. A workspace that is set is always used.
+    """
+    if spark.conf.get(WORKSPACE_KEY, None):
+        return workspace(spark)
+    root = spark.conf.get(TRIED_KEY, None)
+    if not root:
+        root, own = workspace(spark), spark.sparkContext.getCheckpointDir()
+        if own and not can_store(spark, root):
+            warnings.warn(f"{root} can't be written to; this session keeps its results in {own}. Set {WORKSPACE_KEY} to find them again later.")
+            root = f"{own}/tabflow"
+        spark.conf.set(TRIED_KEY, root)
+    return root
 
+
+def workspace_path(spark: SparkSession, *parts: str) -> str:
+    return "/".join([usable_workspace(spark), *parts])
